@@ -122,8 +122,8 @@ def correlation_matrix(clean: DataFrame, columns: list[str] | None = None) -> Da
     for x, y, tag in names:
         n, sxy, sxx, syy = (F.col(f"{p}_{tag}") for p in ("n", "sxy", "sxx", "syy"))
         ok = (n >= 2) & (sxx > 0) & (syy > 0)
-        r = F.when(ok, F.lit(1.0) if x == y else sxy / F.sqrt(sxx * syy))
-        r = round_half_away(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)), 4)
+        value = F.lit(1.0) if x == y else F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0))
+        r = round_half_away(F.when(ok, value), 4)
         cells.append(F.struct(F.lit(x).alias("var_x"), F.lit(y).alias("var_y"), r.alias("correlation")))
         if x != y:
             cells.append(F.struct(F.lit(y).alias("var_x"), F.lit(x).alias("var_y"), r.alias("correlation")))
