@@ -29,6 +29,7 @@ from complaintlake.plans.warehouse_load import load_warehouse
 from complaintlake.session import new_run_dir, shared_dir
 from complaintlake.sources import csv_exports as csv_source
 from complaintlake.sources.feed import read_csv_exports, read_feed, read_selections, read_stop_words
+from complaintlake.streaming import replay
 
 # --- feed and cleaning -------------------------------------------------------
 
@@ -440,3 +441,20 @@ def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.approx_spend_quantiles(warehouse.dim_customer(tables.clean(spark, data_dir)))
+
+
+# --- per-batch replays ------------------------------------------------------------------
+
+
+def hourly_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct new complaints per event-time hour under a two-day watermark; late rows go to a side table."""
+    intake = replay.hourly_intake(read_feed(spark, data_dir))
+    out = new_run_dir(spark, "hourly_intake")
+    intake.late_rows.write.parquet(f"{out}/late_rows")
+    intake.counts.write.parquet(f"{out}/counts")
+    return spark.read.parquet(f"{out}/counts")
+
+
+def open_complaint_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each delivery batch: open complaints, those past the five-day SLA, and those resolved in it."""
+    return replay.open_backlog(read_feed(spark, data_dir))
