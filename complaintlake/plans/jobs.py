@@ -24,7 +24,7 @@ from complaintlake.operators import (
     text,
     warehouse,
 )
-from complaintlake.plans import tables
+from complaintlake.plans import dashboard, tables
 from complaintlake.plans.warehouse_load import load_warehouse
 from complaintlake.session import new_run_dir, shared_dir
 from complaintlake.sources import csv_exports as csv_source
@@ -65,7 +65,12 @@ def satisfaction_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full refresh of the clean table and the star schema; returns the published fact rows."""
+    """Full refresh of the clean table and the star schema; returns the load's fact rows.
+
+    When the constraint check rejects the load, the tables in use are not
+    replaced and the rejection is logged with its violations; the rows returned
+    are the rejected load's fact, so nothing is hidden.
+    """
     root = f"{shared_dir(spark).rstrip('/')}/warehouse"
     run = load_warehouse(spark, read_feed(spark, data_dir), root)
     return run.read(spark, "fact_complaints")
@@ -458,3 +463,8 @@ def hourly_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_complaint_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each delivery batch: open complaints, those past the five-day SLA, and those resolved in it."""
     return replay.open_backlog(read_feed(spark, data_dir))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dashboard panel for the lowest-numbered saved selection, as (section, item, metric, value, text)."""
+    return dashboard.dashboard_refresh(spark, tables.clean(spark, data_dir), read_selections(spark, data_dir))

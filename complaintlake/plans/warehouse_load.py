@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,8 +64,12 @@ def input_fingerprint(spark: SparkSession, df: DataFrame) -> str:
 
 @dataclass
 class PublishedRun:
+    """A load's table locations; ``published`` is false when the constraint check rejected it."""
+
     run_id: str
     paths: dict[str, str]
+    published: bool = True
+    violations: str = ""
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         df = spark.read.parquet(self.paths[name])
@@ -88,12 +93,22 @@ def latest_published(spark: SparkSession, root: str) -> PublishedRun | None:
     return PublishedRun(info["run_id"], info["paths"])
 
 
-def load_warehouse(spark: SparkSession, feed: DataFrame, root: str) -> PublishedRun:
-    """Run the full refresh for ``feed`` into ``root`` and return the published run."""
+def load_warehouse(spark: SparkSession, feed: DataFrame, root: str, strict: bool = False) -> PublishedRun:
+    """Run the full refresh for ``feed`` into ``root``.
+
+    Returns the published run, or, when the staged tables break a constraint,
+    the rejected run with ``published=False`` and the violations; the tables in
+    use stay as they were.  With ``strict`` a rejection raises
+    ``ConstraintViolation`` instead.
+    """
     run_id = input_fingerprint(spark, feed)
     marker = f"{root}/published/{run_id}"
     if path_exists(spark, marker):
         return PublishedRun(run_id, json.loads(read_text(spark, marker))["paths"])
+    rejected = f"{root}/rejected/{run_id}"
+    if path_exists(spark, rejected):
+        info = json.loads(read_text(spark, rejected))
+        return _finish_rejected(PublishedRun(run_id, info["paths"], False, info["violations"]), strict)
 
     run_dir = f"{root}/runs/{run_id}"
     if path_exists(spark, run_dir):
@@ -115,12 +130,19 @@ def load_warehouse(spark: SparkSession, feed: DataFrame, root: str) -> Published
             table.write.parquet(paths[name])
 
     staged = PublishedRun(run_id, paths)
-    violations = constraint_violations(staged.star(spark))
-    violations.write.parquet(f"{run_dir}/constraint_check")
-    bad = spark.read.parquet(f"{run_dir}/constraint_check").filter(F.col("violations") > 0)
-    failures = bad.collect()
+    check_path = f"{run_dir}/constraint_check"
+    constraint_violations(staged.star(spark)).write.parquet(check_path)
+    failures = spark.read.parquet(check_path).filter(F.col("violations") > 0).collect()
     if failures:
         detail = ", ".join(f"{r.table_name}.{r.rule}={r.violations}" for r in failures)
-        raise ConstraintViolation(f"load {run_id} not published: {detail}")
+        write_text(spark, rejected, json.dumps({"run_id": run_id, "paths": paths, "violations": detail}))
+        return _finish_rejected(PublishedRun(run_id, paths, False, detail), strict)
     write_text(spark, marker, json.dumps({"run_id": run_id, "paths": paths}))
     return staged
+
+
+def _finish_rejected(run: PublishedRun, strict: bool) -> PublishedRun:
+    if strict:
+        raise ConstraintViolation(f"load {run.run_id} not published: {run.violations}")
+    logging.getLogger(__name__).warning("load %s not published: %s", run.run_id, run.violations)
+    return run

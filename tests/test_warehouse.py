@@ -45,3 +45,25 @@ def test_load_is_idempotent(spark, small_dir):
     assert latest_published(spark, root).run_id == first.run_id
     fact = first.read(spark, "fact_complaints")
     assert fact.count() == tables.clean(spark, small_dir).count()
+
+
+def test_rejected_load_is_reported_and_not_published(spark):
+    import pytest
+
+    from complaintlake.plans.warehouse_load import ConstraintViolation
+
+    t0 = dt.datetime(2024, 1, 1, 9, 0)
+    root = new_run_dir(spark, "warehouse-reject-test")
+    feed_dir = new_run_dir(spark, "feed-with-minor")
+    from tests.helpers import BASE
+    from complaintlake.sources.schemas import FEED_SCHEMA
+
+    row = {**BASE, "complaint_date": t0.strftime("%Y-%m-%d %H:%M:%S"), "customer_age": 17}
+    values = [tuple(row.get(f.name) for f in FEED_SCHEMA.fields[:-2]) + (t0, 1)]
+    spark.createDataFrame(values, FEED_SCHEMA).write.parquet(feed_dir)
+    feed = spark.read.schema(FEED_SCHEMA).parquet(feed_dir)
+    run = load_warehouse(spark, feed, root)
+    assert run.published is False and "age_at_least_18=1" in run.violations
+    assert latest_published(spark, root) is None
+    with pytest.raises(ConstraintViolation):
+        load_warehouse(spark, feed, root, strict=True)
