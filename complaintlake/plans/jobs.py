@@ -25,8 +25,7 @@ from complaintlake.operators import (
     warehouse,
 )
 from complaintlake.plans import dashboard, tables
-from complaintlake.plans.warehouse_load import load_warehouse
-from complaintlake.session import new_run_dir, shared_dir
+from complaintlake.session import new_run_dir
 from complaintlake.sources import csv_exports as csv_source
 from complaintlake.sources.feed import read_csv_exports, read_feed, read_selections, read_stop_words
 from complaintlake.streaming import replay
@@ -50,10 +49,8 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean complaint table, written as Parquet to a new folder and read back."""
-    path = new_run_dir(spark, "clean_complaints")
-    tables.clean(spark, data_dir).write.parquet(path)
-    return spark.read.parquet(path)
+    """The clean complaint table, as written by the warehouse load for this input."""
+    return tables.clean(spark, data_dir)
 
 
 def satisfaction_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +66,10 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     When the constraint check rejects the load, the tables in use are not
     replaced and the rejection is logged with its violations; the rows returned
-    are the rejected load's fact, so nothing is hidden.
+    are the rejected load's fact, so nothing is hidden.  A rerun on the same
+    input finds the earlier load and changes nothing.
     """
-    root = f"{shared_dir(spark).rstrip('/')}/warehouse"
-    run = load_warehouse(spark, read_feed(spark, data_dir), root)
-    return run.read(spark, "fact_complaints")
+    return tables.warehouse_run(spark, data_dir).read(spark, "fact_complaints")
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,9 +338,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_data(spark: SparkSession, data_dir: str) -> escalation.ModelData:
-    clean_path = new_run_dir(spark, "model_input")
-    tables.clean(spark, data_dir).write.parquet(clean_path)
-    return escalation.model_data(spark.read.parquet(clean_path))
+    return escalation.model_data(tables.clean(spark, data_dir))
 
 
 def escalation_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

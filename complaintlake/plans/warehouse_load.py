@@ -113,11 +113,14 @@ def load_warehouse(spark: SparkSession, feed: DataFrame, root: str, strict: bool
     run_dir = f"{root}/runs/{run_id}"
     if path_exists(spark, run_dir):
         run_dir = f"{run_dir}-{abs(hash((run_id, spark.sparkContext.applicationId))) % 10**8}"
-    paths = {name: f"{run_dir}/{name}" for name in ["quarantine", "clean_complaints", *TABLE_NAMES]}
+    paths = {
+        name: f"{run_dir}/{name}" for name in ["quarantine", "current_complaints", "clean_complaints", *TABLE_NAMES]
+    }
 
     loaded = load_feed(feed)
     loaded.quarantine.write.parquet(paths["quarantine"])
-    clean_complaints(loaded.current).write.parquet(paths["clean_complaints"])
+    loaded.current.write.parquet(paths["current_complaints"])
+    clean_complaints(spark.read.parquet(paths["current_complaints"])).write.parquet(paths["clean_complaints"])
     clean = spark.read.parquet(paths["clean_complaints"])
 
     star = build_star(clean)
@@ -135,12 +138,26 @@ def load_warehouse(spark: SparkSession, feed: DataFrame, root: str, strict: bool
     failures = spark.read.parquet(check_path).filter(F.col("violations") > 0).collect()
     if failures:
         detail = ", ".join(f"{r.table_name}.{r.rule}={r.violations}" for r in failures)
-        write_text(spark, rejected, json.dumps({"run_id": run_id, "paths": paths, "violations": detail}))
+        if not _create_marker(spark, rejected, {"run_id": run_id, "paths": paths, "violations": detail}):
+            info = json.loads(read_text(spark, rejected))
+            return _finish_rejected(PublishedRun(run_id, info["paths"], False, info["violations"]), strict)
         return _finish_rejected(PublishedRun(run_id, paths, False, detail), strict)
-    write_text(spark, marker, json.dumps({"run_id": run_id, "paths": paths}))
+    if not _create_marker(spark, marker, {"run_id": run_id, "paths": paths}):
+        return PublishedRun(run_id, json.loads(read_text(spark, marker))["paths"])
     return staged
 
 
+def _create_marker(spark: SparkSession, path: str, info: dict) -> bool:
+    """Create a marker file; false when a concurrent load of the same input created it first."""
+    try:
+        write_text(spark, path, json.dumps(info))
+        return True
+    except Exception:
+        if path_exists(spark, path):
+            return False
+        raise
+
+
 def _finish_rejected(run: PublishedRun, strict: bool) -> PublishedRun:
     if strict:
         raise ConstraintViolation(f"load {run.run_id} not published: {run.violations}")
