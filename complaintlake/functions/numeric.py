@@ -42,8 +42,17 @@ def pct(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double")) * F.lit(100.0)
 
 
+def epoch_seconds(ts: Column | str) -> Column:
+    """Whole seconds of a timestamp_ntz since 1970-01-01 00:00:00, independent of the session time zone.
+
+    Built from the calendar date and clock fields, which a zone-less
+    timestamp carries as written, so no time-zone conversion takes place.
+    """
+    t = F.col(ts) if isinstance(ts, str) else ts
+    days = F.unix_date(F.to_date(t)).cast("long")
+    return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t).cast("long")
+
+
 def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end`` (timestamp_ntz), null if either is null."""
-    s = F.col(start) if isinstance(start, str) else start
-    e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("SECOND", s, e)
+    return epoch_seconds(end) - epoch_seconds(start)

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-EPOCH_TEXT = "1970-01-01 00:00:00"
+from complaintlake.functions.numeric import epoch_seconds
+
 
 
 def with_previous(
@@ -34,9 +35,7 @@ def with_previous(
     """
     fields = list(dict.fromkeys([time_col, tiebreak] + carry))
     row = F.struct(*[F.col(c) for c in fields])
-    keyed = df.withColumn(
-        "_bucket", F.floor(F.timestamp_diff("SECOND", F.lit(EPOCH_TEXT).cast("timestamp_ntz"), F.col(time_col)) / F.lit(bucket_seconds))
-    )
+    keyed = df.withColumn("_bucket", F.floor(epoch_seconds(time_col) / F.lit(bucket_seconds)))
     inner = Window.partitionBy(key, "_bucket").orderBy(time_col, tiebreak)
     with_inner = keyed.withColumn("_prev_row", F.lag(row).over(inner))
 

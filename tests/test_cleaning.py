@@ -148,3 +148,32 @@ def test_clean_is_independent_of_partitioning(spark, small_dir):
     a = clean_complaints(load_feed(feed).current)
     b = clean_complaints(load_feed(feed.repartition(13, "customer_id")).current)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_clean_does_not_depend_on_session_time_zone(spark, small_dir):
+    from complaintlake.sources.feed import read_feed
+
+    feed = read_feed(spark, small_dir)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = clean_complaints(load_feed(feed).current).collect()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        eastern = clean_complaints(load_feed(feed).current).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(map(tuple, utc), key=str) == sorted(map(tuple, eastern), key=str)
+
+
+def test_elapsed_seconds_across_daylight_saving_change(spark):
+    from complaintlake.functions.numeric import elapsed_seconds
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2024, 3, 9, 12, 0), dt.datetime(2024, 3, 11, 12, 0))], "a timestamp_ntz, b timestamp_ntz"
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert df.select(elapsed_seconds("a", "b")).first()[0] == 2 * 86400
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

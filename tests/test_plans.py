@@ -19,7 +19,9 @@ def test_feed_scan_reads_only_needed_columns(spark, small_dir):
 
 
 def test_customer_window_is_split_by_time_bucket(spark, small_dir):
-    from complaintlake.plans import tables
+    from complaintlake.operators.cleaning import clean_complaints
+    from complaintlake.sources.feed import load_feed, read_feed
 
-    plan = _plan(tables.clean(spark, small_dir))
+    plan = _plan(clean_complaints(load_feed(read_feed(spark, small_dir)).current))
     assert "_bucket" in plan
+    assert "BatchEvalPython" not in plan
