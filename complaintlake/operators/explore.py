@@ -105,29 +105,33 @@ def filter_domains(clean: DataFrame) -> DataFrame:
 def matched_rows(clean: DataFrame, selections: DataFrame) -> DataFrame:
     """Clean complaints with the ``selection_id`` of every saved selection that selects them.
 
-    A selection is expanded into its calendar days (bounded by its date range),
-    so matching is an equi-join on the complaint day followed by list
-    membership tests; no complaint is compared with selections for other days.
-    A null end date selects only the start day; an empty list selects nothing.
+    A selection is expanded into its (calendar day, product) pairs, bounded by
+    its date range and product list, so matching is an equi-join on the
+    complaint's day and product followed by membership tests on the other
+    lists; no complaint meets selections for other days or products.  A null
+    end date selects only the start day; an empty list selects nothing.
     """
+    last = F.coalesce(F.col("end_date"), F.col("start_date"))
     days = selections.select(
         "selection_id",
         "products",
         "channels",
         "segments",
         "severities",
-        F.explode(
-            F.sequence("start_date", F.greatest(F.coalesce("end_date", "start_date"), F.col("start_date")))
-        ).alias("_day"),
-    ).filter(F.col("_day") <= F.coalesce(F.col("end_date"), F.col("start_date")))
+        F.explode(F.sequence("start_date", F.greatest(last, F.col("start_date")))).alias("_sel_day"),
+        last.alias("_last"),
+    ).filter(F.col("_sel_day") <= F.col("_last"))
+    keys = days.select(
+        "selection_id", "channels", "segments", "severities", "_sel_day",
+        F.explode(F.array_distinct("products")).alias("_sel_product"),
+    )
     rows = clean.withColumn("_day", F.to_date("complaint_date"))
-    joined = rows.join(days, "_day")
+    joined = rows.join(keys, (rows["_day"] == keys["_sel_day"]) & (rows["product"] == keys["_sel_product"]))
     return joined.filter(
-        F.array_contains("products", F.col("product"))
-        & F.array_contains("channels", F.col("complaint_channel"))
+        F.array_contains("channels", F.col("complaint_channel"))
         & F.array_contains("segments", F.col("customer_segment"))
         & F.array_contains("severities", F.col("severity_level"))
-    ).drop("_day", "products", "channels", "segments", "severities")
+    ).drop("_day", "_sel_day", "_sel_product", "channels", "segments", "severities")
 
 
 def selection_matches(clean: DataFrame, selections: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ where the job's purpose is to write tables (the loads) or fit models.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -269,9 +271,7 @@ def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def phrase_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = tables.clean(spark, data_dir)
-    stops = read_stop_words(spark, data_dir)
-    return text.phrase_tfidf(clean, stops, text.top_phrases(clean, stops))
+    return text.phrase_tfidf(tables.clean(spark, data_dir), read_stop_words(spark, data_dir))
 
 
 def complaint_themes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,8 +383,11 @@ def escalation_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit both classifiers, save models, test predictions and top importances; return a metrics row per model."""
     out = new_run_dir(spark, "escalation_model")
     data = _model_data(spark, data_dir)
-    log_model, log_pred = escalation.fit_logistic(data)
-    rf_model, rf_pred = escalation.fit_forest(data)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        logistic = pool.submit(escalation.fit_logistic, data)
+        forest = pool.submit(escalation.fit_forest, data)
+        log_model, log_pred = logistic.result()
+        rf_model, rf_pred = forest.result()
     log_model.write().save(f"{out}/logistic_model")
     rf_model.write().save(f"{out}/forest_model")
     log_pred.write.parquet(f"{out}/logistic_predictions")

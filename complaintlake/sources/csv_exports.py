@@ -21,7 +21,9 @@ from complaintlake.sources.schemas import DOUBLE_COLUMNS, INT_COLUMNS, RAW_COLUM
 # Tokens read as a missing value.
 NULL_TOKENS = ["", "NA", "N/A", "null", "None"]
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# One field: a quoted run (doubled quotes inside) or an unquoted run without commas or quotes.
+# Possessive quantifiers keep matching linear on long narratives.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _LINE = rf"^{_FIELD}(?:,{_FIELD})*$"
 _FIELD_AFTER_COMMA = rf",({_FIELD})"
 
@@ -47,7 +49,10 @@ class CsvIngest:
 def parse_exports(lines: DataFrame, expected_fields: int = len(RAW_COLUMNS)) -> CsvIngest:
     """Typed raw complaint rows keyed by (export_file, line_no), and the quarantined lines with reasons."""
     body = lines.filter(F.col("line_no") != 1)
-    fields = body.withColumn("_f", split_fields(F.col("line")))
+    # The split array is read by every field below; exploding a one-element array
+    # materialises it once per line, where a plain column could be re-evaluated
+    # for each reference after the optimizer merges the projections.
+    fields = body.select("*", F.explode(F.array(split_fields(F.col("line")))).alias("_f"))
     raw_values = {c: F.col("_f")[i] for i, c in enumerate(RAW_COLUMNS)}
     values = {c: F.when(~v.isin(NULL_TOKENS), v) for c, v in raw_values.items()}
 

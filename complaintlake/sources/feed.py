@@ -31,14 +31,15 @@ TIMESTAMP_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$
 def parse_timestamp(col: Column | str) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` text into timestamp_ntz; null when it does not parse.
 
-    Independent of the session time zone and of ANSI mode: the fields are
-    checked by pattern and assembled with ``try_make_timestamp_ntz``, which
-    rejects impossible dates such as February 30.
+    Independent of the session time zone and of ANSI mode: the text is checked
+    against the pattern once, the fields are cut at their fixed positions and
+    assembled with ``try_make_timestamp_ntz``, which rejects impossible dates
+    such as February 30.
     """
     c = F.col(col) if isinstance(col, str) else col
-    fields = [F.regexp_extract(c, TIMESTAMP_TEXT, i).cast("int") for i in range(1, 7)]
-    made = F.try_make_timestamp_ntz(*fields)
-    return F.when(c.rlike(TIMESTAMP_TEXT), made)
+    positions = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
+    fields = [F.substring(c, start, length).cast("int") for start, length in positions]
+    return F.when(c.rlike(TIMESTAMP_TEXT), F.try_make_timestamp_ntz(*fields))
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,18 +59,19 @@ def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(STOP_WORD_SCHEMA).parquet(table_path(data_dir, "stop_words"))
 
 
-def with_parsed_timestamps(feed: DataFrame) -> DataFrame:
-    """Replace the three timestamp text columns by parsed values and add the quarantine reason.
+def with_parsed_timestamps(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Replace timestamp text columns by parsed values and add the quarantine reason.
 
     ``quarantine_reason`` is null for a valid row.  Only ``complaint_date``
     decides validity; an unparseable response or resolution date becomes null.
+    ``columns`` limits which timestamp columns are parsed (default: all three).
     """
     reason = (
         F.when(F.col("complaint_date").isNull(), F.lit("complaint_date is null"))
         .when(parse_timestamp("complaint_date").isNull(), F.lit("complaint_date is not yyyy-MM-dd HH:mm:ss"))
     )
     out = feed.withColumn("quarantine_reason", reason).withColumn("complaint_date_text", F.col("complaint_date"))
-    return out.withColumns({c: parse_timestamp(c) for c in TIMESTAMP_COLUMNS})
+    return out.withColumns({c: parse_timestamp(c) for c in (columns or TIMESTAMP_COLUMNS)})
 
 
 def latest_versions(rows: DataFrame, key: str = "complaint_id", order: list[Column] | None = None) -> DataFrame:
@@ -123,10 +125,17 @@ class FeedLoad:
 
 
 def load_feed(feed: DataFrame) -> FeedLoad:
-    """Parse a delivered feed and derive the current complaints and the quarantine."""
-    parsed = with_parsed_timestamps(feed)
+    """Parse a delivered feed and derive the current complaints and the quarantine.
+
+    Only ``complaint_date`` is parsed before the shuffle that picks each
+    complaint's latest delivery; the other timestamps are parsed afterwards,
+    on the winning rows only.
+    """
+    parsed = with_parsed_timestamps(feed, ["complaint_date"])
     valid = parsed.filter(F.col("quarantine_reason").isNull())
-    current = latest_versions(valid).select(*RAW_COLUMNS)
+    winners = latest_versions(valid)
+    current = winners.withColumns({c: parse_timestamp(c) for c in TIMESTAMP_COLUMNS if c != "complaint_date"})
+    current = current.select(*RAW_COLUMNS)
     quarantine = parsed.filter(F.col("quarantine_reason").isNotNull()).select(
         "complaint_id", "batch_id", "received_at",
         F.col("complaint_date_text").alias("complaint_date"), "quarantine_reason",

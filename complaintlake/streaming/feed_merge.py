@@ -10,7 +10,8 @@ query's checkpoint records which files were committed.
 The current table is the newest ``received_at`` per complaint over the
 committed deltas.  Because the newest delivery wins, an older version arriving
 late never replaces a newer one, and a repeated row changes nothing.
-``compact`` folds committed deltas into a snapshot so reads stay bounded.
+``compact`` folds the committed deltas into a snapshot, so reads start from
+the snapshot and only the deltas committed after it.
 """
 
 from __future__ import annotations
@@ -54,18 +55,53 @@ def committed_deltas(spark: SparkSession, target: str) -> list[str]:
     return [json.loads(read_text(spark, n))["delta"] for n in names]
 
 
+def _latest_snapshot(spark: SparkSession, target: str) -> dict | None:
+    folder = f"{target}/_snapshots"
+    if not path_exists(spark, folder):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(s.getPath().toString() for s in fs.listStatus(hpath))
+    return json.loads(read_text(spark, names[-1])) if names else None
+
+
+def _versions(spark: SparkSession, target: str) -> DataFrame | None:
+    """The newest snapshot plus the deltas committed after it."""
+    deltas = committed_deltas(spark, target)
+    snap = _latest_snapshot(spark, target)
+    paths = deltas
+    if snap is not None:
+        paths = [snap["path"]] + deltas[snap["deltas"]:]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def current_state(spark: SparkSession, target: str) -> DataFrame:
     """One row per complaint: the newest delivered version across the snapshot and the committed deltas."""
-    paths = committed_deltas(spark, target)
-    snapshot = f"{target}/snapshot"
-    if path_exists(spark, f"{snapshot}/_SUCCESS"):
-        paths = [snapshot] + paths
-    if not paths:
+    versions = _versions(spark, target)
+    if versions is None:
         return spark.createDataFrame([], FEED_SCHEMA).select(*RAW_COLUMNS)
-    versions = spark.read.parquet(*paths)
     return latest_versions(versions).select(*RAW_COLUMNS)
 
 
+def compact(spark: SparkSession, target: str) -> str | None:
+    """Fold the committed deltas into a new snapshot of newest versions; later reads start from it.
+
+    The snapshot keeps ``received_at`` and ``batch_id`` so later deltas still
+    merge by delivery time.  Nothing is deleted; older snapshots and deltas
+    stay until a retention job removes them.
+    """
+    deltas = committed_deltas(spark, target)
+    versions = _versions(spark, target)
+    if versions is None:
+        return None
+    path = f"{target}/snapshots/{len(deltas):012d}-{uuid.uuid4().hex}"
+    latest_versions(versions).select(*VERSION_COLUMNS).write.parquet(path)
+    write_text(spark, f"{target}/_snapshots/{len(deltas):012d}-{uuid.uuid4().hex}",
+               json.dumps({"path": path, "deltas": len(deltas)}))
+    return path
+
+
 def merge_feed_stream(spark: SparkSession, landing_dir: str, target: str, checkpoint: str,
                       files_per_trigger: int = 1):
     """Start the streaming merge of ``landing_dir`` into ``target``; returns the running query.

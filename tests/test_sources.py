@@ -36,3 +36,25 @@ def test_csv_quoting_nulls_and_quarantine(spark):
     reasons = {r["line_no"]: r["reason"] for r in out.quarantine.collect()}
     assert set(reasons) == {4, 5, 6, 7}
     assert reasons[5].startswith("expected 22 fields")
+
+
+def test_csv_files_round_trip(spark):
+    import datetime as dt
+
+    from complaintlake.operators.cleaning import clean_complaints
+    from complaintlake.session import new_run_dir
+    from complaintlake.sources.csv_files import read_complaints_csv, write_complaints_csv
+    from complaintlake.sources.feed import parse_timestamp
+    from tests.helpers import raw_rows
+
+    rows = raw_rows(spark, [
+        {"complaint_id": "q", "complaint_text": 'Said "no", then, "yes"', "resolution_date": dt.datetime(2024, 1, 2, 9)},
+        {"complaint_id": "n", "complaint_text": None, "monthly_spend": None},
+        {"complaint_id": "u", "complaint_text": "Café – naïve ☕"},
+    ])
+    path = new_run_dir(spark, "csv-round-trip")
+    write_complaints_csv(rows, path)
+    back = read_complaints_csv(spark, path)
+    back = back.withColumns({c: parse_timestamp(c) for c in ["complaint_date", "response_date", "resolution_date"]})
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+    assert clean_complaints(back).count() == 3

@@ -66,3 +66,13 @@ def test_merge_stream_keeps_newest_delivery(spark):
     state = {r["complaint_id"]: r["resolution_status"] for r in feed_merge.current_state(spark, f"{run}/target").collect()}
     assert state == {"A": "Closed with Explanation", "B": "In Progress", "C": "In Progress", "D": "In Progress",
                      "E": "In Progress"}
+
+
+def test_compaction_keeps_current_state(spark):
+    run = new_run_dir(spark, "merge-compact-test")
+    _land(spark, f"{run}/landing")
+    feed_merge.merge_feed_stream(spark, f"{run}/landing", f"{run}/target", f"{run}/checkpoint", files_per_trigger=2).awaitTermination()
+    before = sorted(map(tuple, feed_merge.current_state(spark, f"{run}/target").collect()), key=str)
+    assert feed_merge.compact(spark, f"{run}/target") is not None
+    after = sorted(map(tuple, feed_merge.current_state(spark, f"{run}/target").collect()), key=str)
+    assert before == after
