@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from complaintlake.operators.warehouse import Star, build_star, constraint_violations
+from complaintlake.operators.warehouse import Star, constraint_violations
 from complaintlake.plans import tables
 from complaintlake.plans.warehouse_load import latest_published, load_warehouse
 from complaintlake.session import new_run_dir
