@@ -100,34 +100,36 @@ def chi_square(table: DataFrame, row: str = "issue", col: str = "escalation_flag
 def correlation_matrix(clean: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson r (4 places) for every ordered pair over rows where both are non-null, in long form.
 
-    One aggregate computes the co-moments of every pair; a pair with zero
-    variance or fewer than two rows is null.
+    Each row is unpivoted into one (x, y) pair per unordered variable pair;
+    grouping by the pair computes the co-moments with a handful of
+    aggregates that combine map-side.  A pair with zero variance or fewer
+    than two rows is null; the diagonal is 1.0 unless null.
     """
     cols = columns or CORRELATION_VARIABLES
-    exprs = []
-    names = []
-    for i, x in enumerate(cols):
-        for y in cols[i:]:
-            tag = f"{i}_{cols.index(y)}"
-            xs, ys = F.col(x).cast("double"), F.col(y).cast("double")
-            exprs += [
-                F.regr_count(ys, xs).alias(f"n_{tag}"),
-                F.regr_sxy(ys, xs).alias(f"sxy_{tag}"),
-                F.regr_sxx(ys, xs).alias(f"sxx_{tag}"),
-                F.regr_syy(ys, xs).alias(f"syy_{tag}"),
-            ]
-            names.append((x, y, tag))
-    moments = clean.agg(*exprs)
-    cells = []
-    for x, y, tag in names:
-        n, sxy, sxx, syy = (F.col(f"{p}_{tag}") for p in ("n", "sxy", "sxx", "syy"))
-        ok = (n >= 2) & (sxx > 0) & (syy > 0)
-        value = F.lit(1.0) if x == y else F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0))
-        r = round_half_away(F.when(ok, value), 4)
-        cells.append(F.struct(F.lit(x).alias("var_x"), F.lit(y).alias("var_y"), r.alias("correlation")))
-        if x != y:
-            cells.append(F.struct(F.lit(y).alias("var_x"), F.lit(x).alias("var_y"), r.alias("correlation")))
-    return moments.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    pairs = [
+        F.struct(F.lit(x).alias("var_x"), F.lit(y).alias("var_y"),
+                 F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+        for i, x in enumerate(cols) for y in cols[i:]
+    ]
+    long = clean.select(F.explode(F.array(*pairs)).alias("p")).select("p.*").filter(
+        F.col("x").isNotNull() & F.col("y").isNotNull()
+    )
+    moments = long.groupBy("var_x", "var_y").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+    )
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.least(F.greatest(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")), F.lit(-1.0)), F.lit(1.0))
+    value = F.when(F.col("var_x") == F.col("var_y"), F.lit(1.0)).otherwise(r)
+    upper = moments.select("var_x", "var_y", round_half_away(F.when(ok, value), 4).alias("correlation"))
+    lower = upper.filter(F.col("var_x") != F.col("var_y")).select(
+        F.col("var_y").alias("var_x"), F.col("var_x").alias("var_y"), "correlation"
+    )
+    # Every ordered pair appears, also one without a row where both values are present.
+    grid = clean.sparkSession.createDataFrame([(x, y) for x in cols for y in cols], "var_x string, var_y string")
+    return grid.join(upper.unionByName(lower), ["var_x", "var_y"], "left")
 
 
 def mean_interval(clean: DataFrame, column: str = "satisfaction_score", level: float = 0.95) -> DataFrame:

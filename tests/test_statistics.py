@@ -98,3 +98,10 @@ def test_odds_ratio_closed_form(spark):
     assert web["odds_ratio"] == pytest.approx(4.0, abs=1e-4)
     assert web["p_value"] == pytest.approx(0.011373, abs=1e-5)
     assert web["pseudo_r2"] == pytest.approx(0.0817, abs=1e-4)
+
+
+def test_correlation_pair_without_complete_rows_is_present_and_null(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 2.0), (None, 4.0)], "x double, y double")
+    cells = {(r[0], r[1]): r[2] for r in statistics.correlation_matrix(df, ["x", "y"]).collect()}
+    assert len(cells) == 4
+    assert cells[("x", "y")] is None and cells[("x", "x")] is None and cells[("y", "y")] == 1.0
