@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from complaintlake.operators.cleaning import clean_complaints
-from complaintlake.operators.warehouse import FACT_COLUMNS, TABLE_NAMES, Star, build_star, constraint_violations
+from complaintlake.operators.warehouse import (
+    FACT_COLUMNS,
+    TABLE_NAMES,
+    Star,
+    build_star,
+    constraint_violations,
+    fact_complaints,
+)
 from complaintlake.sources.feed import load_feed
 
 
@@ -125,12 +132,13 @@ def load_warehouse(spark: SparkSession, feed: DataFrame, root: str, strict: bool
 
     star = build_star(clean)
     for name, table in star.tables().items():
-        if name == "fact_complaints":
-            table.withColumn("complaint_month", F.date_format("complaint_date", "yyyy-MM")).write.partitionBy(
-                "complaint_month"
-            ).parquet(paths[name])
-        else:
+        if name != "fact_complaints":
             table.write.parquet(paths[name])
+    stored = {name: spark.read.parquet(paths[name]) for name in ["dim_product", "dim_channel", "dim_geography"]}
+    fact = fact_complaints(clean, stored["dim_product"], stored["dim_channel"], stored["dim_geography"])
+    fact.withColumn("complaint_month", F.date_format("complaint_date", "yyyy-MM")).write.partitionBy(
+        "complaint_month"
+    ).parquet(paths["fact_complaints"])
 
     staged = PublishedRun(run_id, paths)
     check_path = f"{run_dir}/constraint_check"
