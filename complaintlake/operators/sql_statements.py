@@ -3,7 +3,7 @@
 Each ``sql/<name>.sql`` file states one query over the raw tables
 (``complaint_feed``, ``dashboard_selections``) or over earlier stages
 (``current_complaints``, ``clean_complaints``, the star tables).
-``reference_sql(name)`` chains the stages a statement needs as common table
+``standalone_sql(name)`` chains the stages a statement needs as common table
 expressions, giving one self-contained query over the raw tables.
 """
 
@@ -66,7 +66,7 @@ def statement(name: str) -> str:
     return resources.files("complaintlake.operators").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql(name: str) -> str:
+def standalone_sql(name: str) -> str:
     """A self-contained query for ``name`` over the raw tables."""
     stages = STAGES[name]
     if not stages:
