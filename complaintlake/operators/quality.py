@@ -29,7 +29,7 @@ def column_profile(df: DataFrame) -> DataFrame:
         for c in df.columns
     ])
     long = df.select(F.explode(pairs).alias("p")).select("p.*")
-    blank = F.col("is_text") & F.col("v").isNotNull() & (F.regexp_replace("v", r"(?U)^\s+|\s+$", "") == "")
+    blank = F.col("is_text") & F.col("v").isNotNull() & F.col("v").rlike(r"(?U)^[\s\x{1c}-\x{1f}]*$")
     length = F.when(F.col("is_text"), F.length("v"))
     profile = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -17,6 +17,7 @@ _STAR = _CLEAN + ["dim_customer", "dim_product", "dim_channel", "dim_geography",
 
 STAGES = {
     "current_complaints": [],
+    "raw_column_profile": [],
     "clean_complaints": _FEED,
     "satisfaction_medians": _FEED,
     "channel_spelling_audit": _FEED,

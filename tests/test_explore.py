@@ -40,3 +40,14 @@ def test_constant_daily_counts_have_no_spikes(spark):
     assert spikes[0]["z_score"] == 0.0 and spikes[0]["rolling_std"] == 1.0
     assert all(r["z_score"] is None for r in spikes[1:])
     assert sum(r["is_spike"] for r in spikes) == 0
+
+
+def test_dashboard_refresh_panels(spark, small_dir):
+    from complaintlake.plans import jobs
+
+    rows = jobs.dashboard_refresh(spark, small_dir).collect()
+    sections = {r["section"] for r in rows}
+    assert {"kpi", "distribution", "sentiment", "daily_spikes", "insight"} <= sections
+    kpi = {r["metric"]: r["value"] for r in rows if r["section"] == "kpi"}
+    assert kpi["total_complaints"] >= 0
+    assert sum(1 for r in rows if r["section"] == "insight") == 8
