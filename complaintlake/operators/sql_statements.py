@@ -59,6 +59,10 @@ STAGES = {
     "top_drivers": _CLEAN,
     "resolution_spread": _CLEAN,
     "complaint_sentiment": _CLEAN,
+    "sentiment_distribution": _CLEAN + ["complaint_sentiment"],
+    "sentiment_by_month_product": _CLEAN + ["complaint_sentiment"],
+    "filter_domains": _CLEAN,
+    "team_channel_pivot": _CLEAN,
 }
 
 
