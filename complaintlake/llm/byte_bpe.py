@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import base64
 import functools
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,10 @@ from complaintlake.llm.tables import documents as documents_table, tokenizer_fil
 
 # The split pattern of byte-level vocabularies: contractions, words, numbers, signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Remembered pieces of a worker: about 100 MB of Python objects.
-REMEMBERED_PIECES = 400_000
+# Remembered words and pieces of a worker: at most about 100 MB of Python objects each.
+# Long ones seldom come again.
+REMEMBERED_PIECES = 500_000
+LONGEST_REMEMBERED = 9
 # Rows handed back to Spark at a time.
 ROWS_PER_BATCH = 256
 
@@ -78,32 +81,58 @@ def tokenizer_json(path: str) -> str:
     return (Tokenizer.from_file(path) if path.endswith(".json") else tokenizer_from_ranks(read_ranks(path))).to_str()
 
 
-class PieceEncoder(dict):
-    """Remembers, for each piece, its ids as little-endian unsigned 32-bit integers."""
+# A space inside a longer run of white space, where a text can't simply be cut.
+CROWDED = re.compile(r" (?=\s)(?<=\s )").search
 
-    def __init__(self, definition: str):
+
+class Remembered(dict):
+    """The ids of texts met before; the others are computed by ``find``."""
+
+    def __init__(self, find: Callable[[str], bytes]):
         super().__init__()
+        self.find = find
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self.find(text)
+        if len(text) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED_PIECES:
+                self.clear()
+            self[text] = ids
+        return ids
+
+
+class PieceEncoder:
+    """Encodes texts to ids as little-endian unsigned 32-bit integers, and back.
+
+    No piece reaches over a space that has other signs beside it, so a text is
+    first cut at its spaces, and whole words with their signs are remembered too.
+    """
+
+    def __init__(self, definition: str):
         tokenizer = Tokenizer.from_str(definition)
         self.model = tokenizer.model
         self.shown = dict(enumerate(byte_characters()))
         self.split = regex.compile(PATTERN).findall
+        self.pieces = Remembered(self._merge)
+        self.words = Remembered(lambda word: self._by_piece(" " + word))
         of = {char: byte for byte, char in self.shown.items()}
         size = tokenizer.get_vocab_size(with_added_tokens=True)
         tokens = (tokenizer.id_to_token(i) or "" for i in range(size))
         self.token_bytes = [bytes(of[c] for c in t) if all(c in of for c in t) else t.encode() for t in tokens]
         self.token_lengths = np.array([len(t) for t in self.token_bytes], dtype=np.int64)
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
+    def _merge(self, piece: str) -> bytes:
         mapped = piece.encode().decode("latin-1").translate(self.shown)
-        ids = b"".join(token.id.to_bytes(4, "little") for token in self.model.tokenize(mapped))
-        if len(piece) <= 64:
-            self[piece] = ids
-        return ids
+        return b"".join(token.id.to_bytes(4, "little") for token in self.model.tokenize(mapped))
+
+    def _by_piece(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.split(text)))
+        if CROWDED(text):
+            return self._by_piece(text)
+        first, *words = text.split(" ")
+        return self._by_piece(first) + b"".join(map(self.words.__getitem__, words))
 
     def offsets(self, text: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First character and the one after the last of each token.
