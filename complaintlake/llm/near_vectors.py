@@ -38,7 +38,8 @@ def _shard_links(least: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.Data
 
     def links(shard: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if shard.empty or queries.empty:
-            return pd.DataFrame({"node": [], "links": [], "others": []})
+            none = np.zeros(0, np.int64)
+            return pd.DataFrame({"node": none, "links": none, "others": none.astype(object)})
         row = shard.iloc[0]
         nodes, copies = np.frombuffer(row.nodes, np.int64), np.frombuffer(row.copies, np.int64)
         units = np.frombuffer(row.units).reshape(len(nodes), -1)
