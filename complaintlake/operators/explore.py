@@ -198,25 +198,23 @@ def value_counts(clean: DataFrame) -> DataFrame:
     )
 
 
-def team_channel_pivot(clean: DataFrame) -> DataFrame:
-    """Team by channel matrix of mean resolution days in long form; absent cells are 0.0.
+def value_grid(rows: DataFrame, across: str, down: str, value: Column) -> DataFrame:
+    """``value`` for each pair of distinct ``across`` and ``down`` values; null where no row has the pair.
 
-    ``pivot`` discovers the channel members (capped by
-    ``spark.sql.pivotMaxValues``) and builds one row per team; ``unpivot`` turns
-    the matrix back into (team, channel) rows.
+    The distinct values of ``down`` travel as one row, so any text may be a value.
     """
+    cells = rows.groupBy(across, down).agg(value.alias("_value"))
+    margin = cells.agg(F.collect_set(F.struct(down)).alias("_down"))
+    grid = cells.select(across).distinct().join(F.broadcast(margin)).select(across, F.explode("_down").alias("_d")).select(across, f"_d.{down}")
+    same = grid[across].eqNullSafe(cells[across]) & grid[down].eqNullSafe(cells[down])
+    return grid.join(cells, same, "left").select(grid[across], grid[down], "_value")
+
+
+def team_channel_pivot(clean: DataFrame) -> DataFrame:
+    """Team by channel matrix of mean resolution days in long form; absent cells are 0.0."""
     rows = clean.filter(F.col("agent_team").isNotNull() & F.col("complaint_channel").isNotNull())
-    wide = rows.groupBy("agent_team").pivot("complaint_channel").agg(F.avg("resolution_time_days"))
-    channels = [c for c in wide.columns if c != "agent_team"]
-    if not channels:
-        return clean.sparkSession.createDataFrame(
-            [], "agent_team string, complaint_channel string, avg_resolution_days double"
-        )
-    long = wide.unpivot("agent_team", channels, "complaint_channel", "avg_resolution_days")
-    return long.select(
-        "agent_team", "complaint_channel",
-        F.coalesce(F.col("avg_resolution_days"), F.lit(0.0)).alias("avg_resolution_days"),
-    )
+    grid = value_grid(rows, "agent_team", "complaint_channel", F.avg("resolution_time_days"))
+    return grid.select("agent_team", "complaint_channel", F.coalesce("_value", F.lit(0.0)).alias("avg_resolution_days"))
 
 
 def resolution_spread(clean: DataFrame) -> DataFrame:

@@ -157,7 +157,6 @@ def repeat_complainants(star: Star, min_complaints: int = 2) -> DataFrame:
             r2("avg_res").alias("avg_resolution_days"),
             r2("avg_score").alias("avg_csat_score"),
         )
-        .orderBy(F.desc("complaint_count"), F.desc("total_escalated_complaints"), "customer_id", "geography_region")
     )
 
 

@@ -1,7 +1,7 @@
 -- Confusion counts and ratios of the resolution-time stand-in scores.
 WITH s AS (
     SELECT escalation_flag AS label,
-           CASE WHEN coalesce(least(resolution_time_days / 25, 1), 0) >= 0.2 THEN 1 ELSE 0 END AS pred
+           CASE WHEN CASE WHEN resolution_time_days IS NULL THEN 0 ELSE least(resolution_time_days / 25, 1) END >= 0.2 THEN 1 ELSE 0 END AS pred
     FROM clean_complaints
 ), c AS (
     SELECT count(*) FILTER (WHERE label = 1 AND pred = 1) AS tp, count(*) FILTER (WHERE label <> 1 AND pred = 1) AS fp,

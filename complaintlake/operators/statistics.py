@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from complaintlake.operators.explore import value_grid
 from complaintlake.functions.distributions import chi_square_upper_tail, f_upper_tail, t_quantile
 from complaintlake.functions.numeric import round_half_away
 
@@ -51,22 +52,9 @@ def anova(clean: DataFrame, value: str = "resolution_time_days", group: str = "c
 
 
 def contingency(clean: DataFrame, row: str = "issue", col: str = "escalation_flag") -> DataFrame:
-    """Counts over the cross product of distinct non-null ``row`` values and distinct ``col`` values.
-
-    ``pivot`` lays out one column per ``col`` value (a small category domain)
-    and fills empty cells with 0; ``unpivot`` returns to long form.
-    """
-    rows = clean.filter(F.col(row).isNotNull())
-    wide = rows.groupBy(row).pivot(col).agg(F.count(F.lit(1)))
-    values = [c for c in wide.columns if c != row]
-    if not values:
-        return clean.sparkSession.createDataFrame([], f"{row} string, {col} int, complaints long")
-    long = wide.unpivot(row, values, "_value", "complaints")
-    return long.select(
-        row,
-        F.when(F.col("_value") == "null", F.lit(None)).otherwise(F.col("_value")).cast("int").alias(col),
-        F.coalesce("complaints", F.lit(0)).cast("long").alias("complaints"),
-    )
+    """Counts over the cross product of distinct non-null ``row`` values and distinct ``col`` values, zero cells included."""
+    grid = value_grid(clean.filter(F.col(row).isNotNull()), row, col, F.count(F.lit(1)))
+    return grid.select(row, col, F.coalesce("_value", F.lit(0)).cast("long").alias("complaints"))
 
 
 def chi_square(table: DataFrame, row: str = "issue", col: str = "escalation_flag", value: str = "complaints") -> DataFrame:

@@ -3,7 +3,8 @@
 The selection filters the clean complaints (repeat flags and filled scores stay
 those of the whole table); every panel is then computed on the filtered rows:
 headline KPIs, distributions, sentiment mix, k-means segments, the escalation
-models' metrics (when over 100 complaints remain), spike days and the prose
+model's metrics and importances, themes, the team by channel grid, resolution
+spread, SLA breaches, the monthly series, spike days and the prose
 insights.  Rows are (section, item, metric, value, text).
 """
 
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from complaintlake.operators import escalation, explore, insights, metrics, segmentation, text
 from complaintlake.session import new_run_dir
 
-MIN_MODEL_ROWS = 100
 SCHEMA = "section string, item string, metric string, value double, text string"
 
 
@@ -36,7 +36,20 @@ def _wide_to_rows(df: DataFrame, section: str, item) -> DataFrame:
     return _rows(long, section, item, F.col("metric"), F.col("value"))
 
 
-def dashboard_refresh(spark: SparkSession, clean: DataFrame, selections: DataFrame, selection_id: int | None = None) -> DataFrame:
+def _panel(df: DataFrame, section: str, names: list[str]) -> DataFrame:
+    """One row per measure of each row of ``df``; ``names`` together name the item."""
+    values = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in df.columns if c not in names])
+    long = df.select(F.concat_ws(":", *names).alias("item"), F.explode(values).alias("v"))
+    return _rows(long, section, F.col("item"), F.col("v.metric"), F.col("v.value"))
+
+
+def _note(spark: SparkSession, section: str, reason: str) -> DataFrame:
+    """A row that says why a panel has no figures."""
+    return spark.range(1).select(F.lit(section).alias("section"), F.lit(None).cast("string").alias("item"), F.lit("left out").alias("metric"), F.lit(None).cast("double").alias("value"), F.lit(reason).alias("text"))
+
+
+def dashboard_refresh(spark: SparkSession, clean: DataFrame, selections: DataFrame, selection_id: int | None = None,
+                      stop_words: DataFrame | None = None) -> DataFrame:
     """All dashboard panels for ``selection_id`` (default: the lowest saved id)."""
     chosen = selections.orderBy("selection_id").limit(1) if selection_id is None else selections.filter(
         F.col("selection_id") == selection_id
@@ -44,27 +57,30 @@ def dashboard_refresh(spark: SparkSession, clean: DataFrame, selections: DataFra
     path = new_run_dir(spark, "dashboard_selection")
     explore.matched_rows(clean, chosen).drop("selection_id").write.parquet(path)
     rows = spark.read.parquet(path)
-    n = rows.count()
 
     parts = [_wide_to_rows(explore.kpi_summary(rows), "kpi", F.lit(None))]
-    if n == 0:
-        return parts[0]
     counts = explore.value_counts(rows)
     parts.append(_rows(counts, "distribution", F.concat_ws(":", "dimension", "value"), "complaints", F.col("complaints")))
     scored = text.sentiment(rows)
     parts.append(_rows(text.sentiment_distribution(scored), "sentiment", F.col("sentiment_label"), "complaints", F.col("complaints")))
 
     features = segmentation.customer_features(rows)
-    if features.count() >= 4:
+    if features.isEmpty():
+        parts.append(_note(spark, "segment", "no customer matches"))
+    else:
         scaled = segmentation.standardize(features, segmentation.SEGMENT_FEATURES, key="customer_id")
         assigned = segmentation.kmeans_segments(scaled)
         names = segmentation.cluster_names(features, assigned)
         summary = segmentation.segment_summary(features, assigned, names)
         parts.append(_rows(summary, "segment", F.col("cluster_name"), "customers", F.col("customer_count")))
 
-    if n > MIN_MODEL_ROWS:
+    if rows.select("escalation_flag").distinct().count() < 2:
+        parts.append(_note(spark, "forest_model", "the complaints are all of one class"))
+    else:
         data = escalation.model_data(rows)
-        _, predictions = escalation.fit_forest(data)
+        model, predictions = escalation.fit_forest(data)
+        importance = escalation.feature_importance(spark, model, data.names)
+        parts.append(_rows(importance, "forest_importance", F.col("feature"), "importance", F.col("importance")))
         scored_rows = predictions.select(
             F.col("probability").alias("score"), F.col("escalation_flag").alias("label"), "prediction"
         )
@@ -73,9 +89,17 @@ def dashboard_refresh(spark: SparkSession, clean: DataFrame, selections: DataFra
         parts.append(_wide_to_rows(metrics.roc_auc(scored_rows), "forest_model", F.lit(None)))
         parts.append(_wide_to_rows(metrics.pr_auc(scored_rows).select("pr_auc"), "forest_model", F.lit(None)))
 
+    if stop_words is not None:
+        themes = text.themes(scored, text.top_phrases(rows, stop_words))
+        parts.append(_panel(themes, "theme", themes.columns[:1]))
+    parts.append(_panel(explore.team_channel_pivot(rows), "team_channel", ["agent_team", "complaint_channel"]))
+    parts.append(_panel(explore.resolution_spread(rows), "resolution_spread", ["product"]))
+    parts.append(_panel(explore.sla_breakdown(rows), "sla", ["product", "agent_team"]))
+    monthly = explore.monthly_series(rows)
+    parts.append(_panel(monthly, "monthly", monthly.columns[:1]))
     spikes = explore.daily_spikes(rows).agg(F.sum("is_spike").alias("spike_days"))
     parts.append(_wide_to_rows(spikes, "daily_spikes", F.lit(None)))
-    prose = insights.business_insights(insights.top_drivers(rows), insights.csat_penalty(rows))
+    prose = insights.business_insights(rows)
     parts.append(_rows(prose, "insight", F.col("section"), F.col("position"), None, F.col("text")))
 
     out = parts[0]

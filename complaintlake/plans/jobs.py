@@ -216,8 +216,7 @@ def csat_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = tables.clean(spark, data_dir)
-    return insights.business_insights(insights.top_drivers(clean), insights.csat_penalty(clean))
+    return insights.business_insights(tables.clean(spark, data_dir))
 
 
 # --- statistics ------------------------------------------------------------------
@@ -464,4 +463,5 @@ def open_complaint_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dashboard panel for the lowest-numbered saved selection, as (section, item, metric, value, text)."""
-    return dashboard.dashboard_refresh(spark, tables.clean(spark, data_dir), read_selections(spark, data_dir))
+    return dashboard.dashboard_refresh(spark, tables.clean(spark, data_dir), read_selections(spark, data_dir),
+                                       stop_words=read_stop_words(spark, data_dir))

@@ -25,7 +25,7 @@ from complaintlake.sources.schemas import (
 )
 
 # Exactly 'yyyy-MM-dd HH:mm:ss' with in-range clock fields.
-TIMESTAMP_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
+TIMESTAMP_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)\z"
 
 
 def parse_timestamp(col: Column | str) -> Column:

@@ -51,3 +51,22 @@ def test_dashboard_refresh_panels(spark, small_dir):
     kpi = {r["metric"]: r["value"] for r in rows if r["section"] == "kpi"}
     assert kpi["total_complaints"] >= 0
     assert sum(1 for r in rows if r["section"] == "insight") == 8
+
+
+def test_grid_takes_any_channel_name(spark):
+    from complaintlake.operators.explore import team_channel_pivot
+
+    rows = spark.createDataFrame([("A", "St. Mail", 2.0), ("A", "St. Mail", 4.0), ("B", "`x`", None)], "agent_team string, complaint_channel string, resolution_time_days double")
+    assert {tuple(r) for r in team_channel_pivot(rows).collect()} == {("A", "St. Mail", 3.0), ("A", "`x`", 0.0), ("B", "St. Mail", 0.0), ("B", "`x`", 0.0)}
+
+
+def test_insights_state_figures_of_the_rows(spark):
+    from complaintlake.operators.insights import business_insights
+
+    rows = [("Card", "Fees", "Web", 1, 1, 1.0)] * 3 + [("Card", "Fees", "Web", 0, 0, 4.0)] + [("Loan", "Delay", "Phone", 0, 0, 4.0)] * 4
+    clean = spark.createDataFrame(rows, "product string, issue string, complaint_channel string, escalation_flag int, sla_breach_flag int, satisfaction_score double")
+    said = {(r["section"], r["position"]): r["text"] for r in business_insights(clean).collect()}
+    assert len(said) == 8
+    assert said["finding", 2].startswith("75.0% of complaints about Fees are escalated, against 37.5% of all; Delay follows with 0.0%")
+    assert "2 escalations fewer" in said["recommendation", 2]
+    assert said["finding", 4] == "Customers give 1.00 after an escalation and 4.00 without one."

@@ -58,3 +58,26 @@ def test_csv_files_round_trip(spark):
     back = back.withColumns({c: parse_timestamp(c) for c in ["complaint_date", "response_date", "resolution_date"]})
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
     assert clean_complaints(back).count() == 3
+
+
+def test_malformed_csv_records_are_set_apart(spark):
+    """The records are corrupted on purpose."""
+    from complaintlake.session import new_run_dir
+    from complaintlake.sources.csv_files import malformed_csv_records, read_complaints_csv
+    from complaintlake.sources.schemas import RAW_TEXT_SCHEMA
+
+    names = [f.name for f in RAW_TEXT_SCHEMA.fields]
+    sound = ["1" if f.dataType.simpleString() != "string" else "x" for f in RAW_TEXT_SCHEMA.fields]
+    wrong_age = ["forty" if n == "customer_age" else v for n, v in zip(names, sound)]
+    lines = [",".join(r) for r in (names, sound, [*sound, "extra"], sound[:5], wrong_age)]
+    path = new_run_dir(spark, "csv-malformed")
+    spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1).write.text(path)
+    assert read_complaints_csv(spark, path).count() == 1
+    assert {r["record"] for r in malformed_csv_records(spark, path).collect()} == set(lines[2:])
+
+
+def test_timestamp_with_a_line_end_does_not_parse(spark):
+    from complaintlake.sources.feed import parse_timestamp
+
+    rows = spark.createDataFrame([("2024-01-01 10:00:00\n",), ("2024-01-01 10:00:00",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_timestamp("t")).collect()] == [True, False]
