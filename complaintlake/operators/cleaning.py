@@ -57,13 +57,14 @@ def satisfaction_medians(df: DataFrame) -> DataFrame:
     )
 
 
-def impute_satisfaction(df: DataFrame, default: float = DEFAULT_SATISFACTION) -> DataFrame:
+def impute_satisfaction(df: DataFrame, medians: DataFrame | None = None, default: float = DEFAULT_SATISFACTION) -> DataFrame:
     """A null score takes its status's median, else ``default`` (also for a null status).
 
-    The median table has one row per status; adaptive execution broadcasts it
-    once its measured size is known.
+    ``medians`` is the result of ``satisfaction_medians``, computed here if
+    absent.  Pass it as a stored table for a large ``df``: its size is then known
+    when the join is planned, so ``df`` is not shuffled by its few statuses.
     """
-    medians = satisfaction_medians(df).select(
+    medians = (satisfaction_medians(df) if medians is None else medians).select(
         F.col("resolution_status").alias("_status"), F.col("median_score").alias("_median")
     )
     joined = df.join(medians, df["resolution_status"] == medians["_status"], "left")
@@ -99,12 +100,15 @@ def severity(df: DataFrame) -> DataFrame:
     return df.withColumn("severity_level", level)
 
 
-def clean_complaints(current: DataFrame) -> DataFrame:
-    """The clean complaint table: current complaints plus the four derived columns."""
+def clean_complaints(current: DataFrame, medians: DataFrame | None = None) -> DataFrame:
+    """The clean complaint table: current complaints plus the four derived columns.
+
+    ``medians`` may hold the stored ``satisfaction_medians`` of ``current``.
+    """
     out = (
         current.transform(normalize_categories)
         .transform(fill_narrative)
-        .transform(impute_satisfaction)
+        .transform(impute_satisfaction, medians)
         .transform(resolution_sla)
         .transform(repeat_flag)
         .transform(severity)

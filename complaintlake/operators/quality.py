@@ -21,7 +21,8 @@ def column_profile(df: DataFrame) -> DataFrame:
 
     All columns are profiled in one pass: each row is unpivoted into
     (column, text value) pairs, and the per-column aggregates combine
-    map-side.  Distinct counts are exact.
+    map-side.  Values are told apart by their text, or by its SHA-256 if that is
+    shorter, so narratives stay out of the shuffle.
     """
     text_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
     pairs = F.array(*[
@@ -31,11 +32,13 @@ def column_profile(df: DataFrame) -> DataFrame:
     long = df.select(F.explode(pairs).alias("p")).select("p.*")
     blank = F.col("is_text") & F.col("v").isNotNull() & F.col("v").rlike(r"(?U)^[\s\x{1c}-\x{1f}]*$")
     length = F.when(F.col("is_text"), F.length("v"))
+    # The mark makes a digest longer than any value that stands for itself.
+    identity = F.when(F.length("v") > 64, F.concat(F.lit("#"), F.sha2("v", 256))).otherwise(F.col("v"))
     profile = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("v").isNull()).alias("nulls"),
         F.count_if(blank).alias("blanks"),
-        F.count_distinct("v").alias("distinct_values"),
+        F.count_distinct(identity).alias("distinct_values"),
         F.min(length).cast("int").alias("min_length"),
         F.max(length).cast("int").alias("max_length"),
     )
@@ -62,9 +65,12 @@ def feed_delivery_audit(feed: DataFrame) -> DataFrame:
     values in the 22 complaint columns, and a correction when an earlier batch
     delivered it with some different value.  Both come from per-version
     aggregates (each version's first batch, and the first batches of the two
-    earliest versions of each complaint), so deliveries are never paired.
+    earliest versions of each complaint), so deliveries are never paired.  A
+    version is known by the SHA-256 of its values, which keeps narratives out of
+    the shuffles.
     """
-    version = F.struct(*[F.col(c) for c in RAW_COLUMNS])
+    digest = F.sha2(F.to_json(F.struct(*RAW_COLUMNS)), 256)
+    version = F.struct("complaint_id", digest.alias("digest"))
     distinct_rows = feed.select("batch_id", "received_at", version.alias("_version")).distinct()
     firsts = distinct_rows.groupBy("_version").agg(F.min("batch_id").alias("_first")).withColumn(
         "complaint_id", F.col("_version.complaint_id")

@@ -416,7 +416,11 @@ def csv_export_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "csv_export_backfill")
     ingest.quarantine.write.parquet(f"{out}/quarantine")
     merged = tables.current(spark, data_dir).unionByName(csv_source.latest_export_records(ingest.records))
-    cleaning.clean_complaints(merged).write.parquet(f"{out}/clean_complaints")
+    merged.write.parquet(f"{out}/current_complaints")
+    merged = spark.read.parquet(f"{out}/current_complaints")
+    cleaning.satisfaction_medians(merged).write.parquet(f"{out}/satisfaction_medians")
+    medians = spark.read.parquet(f"{out}/satisfaction_medians")
+    cleaning.clean_complaints(merged, medians).write.parquet(f"{out}/clean_complaints")
     return spark.read.parquet(f"{out}/clean_complaints")
 
 

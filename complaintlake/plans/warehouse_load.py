@@ -2,10 +2,10 @@
 
 Tables are written under ``<root>/runs/<run_id>/``; the constraint check runs
 on those staged tables, and only a clean check publishes the run by writing
-``<root>/published/<run_id>``.  Readers take the newest published run, so a
-failed load never replaces the tables in use and nothing is deleted.  The run
-id is a fingerprint of the input files, so a rerun on the same input finds the
-published run and changes nothing.
+``<root>/published/<run_id>`` and a pointer under ``<root>/latest``, so a failed
+load never replaces the tables in use and nothing is deleted.  The run id is a
+fingerprint of the input files and of ``LOAD_VERSION``, so a rerun on the same
+input finds its run, and only the pointer may change.
 """
 
 from __future__ import annotations
@@ -13,12 +13,15 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+import time
+import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complaintlake.operators.cleaning import clean_complaints
+from complaintlake.operators.cleaning import clean_complaints, satisfaction_medians
 from complaintlake.operators.warehouse import (
     FACT_COLUMNS,
     TABLE_NAMES,
@@ -29,6 +32,9 @@ from complaintlake.operators.warehouse import (
 )
 from complaintlake.sources.feed import load_feed
 
+# Raise this when cleaning or the star changes, so that stored tables are built anew.
+LOAD_VERSION = 2
+
 
 class ConstraintViolation(RuntimeError):
     """The staged star schema broke a constraint; the published tables were left in place."""
@@ -59,14 +65,18 @@ def read_text(spark: SparkSession, path: str) -> str:
     return "\n".join(r.value for r in spark.read.text(path).collect())
 
 
-def input_fingerprint(spark: SparkSession, df: DataFrame) -> str:
-    """A hash of the input files' paths, sizes and modification times."""
-    parts = []
-    for f in sorted(df.inputFiles()):
-        fs, hpath = _hadoop_fs(spark, f)
-        status = fs.getFileStatus(hpath)
-        parts.append(f"{f}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()[:24]
+def input_fingerprint(spark: SparkSession, df: DataFrame, version: int = LOAD_VERSION) -> str:
+    """A hash of the load's version and the input files' paths, sizes and modification times.
+
+    Spark lists the files, in parallel when there are many, and reads none of them.
+    """
+    total = None
+    paths = [unquote(f) for f in df.inputFiles()]
+    if paths:
+        files = spark.read.format("binaryFile").load(paths)
+        entry = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+        total = tuple(files.agg(F.count(F.lit(1)), F.sum(entry)).first())
+    return hashlib.sha256(f"{version}|{total}".encode("utf-8")).hexdigest()[:24]
 
 
 @dataclass
@@ -88,16 +98,28 @@ class PublishedRun:
         return Star(**{name: self.read(spark, name) for name in TABLE_NAMES})
 
 
-def latest_published(spark: SparkSession, root: str) -> PublishedRun | None:
-    marker_dir = f"{root}/published"
-    if not path_exists(spark, marker_dir):
+def _latest_run_id(spark: SparkSession, root: str) -> str | None:
+    """The run that the newest pointer names; a pointer is an empty file called ``<time>-<run id>``."""
+    if not path_exists(spark, f"{root}/latest"):
         return None
-    fs, hpath = _hadoop_fs(spark, marker_dir)
-    statuses = sorted(fs.listStatus(hpath), key=lambda s: s.getModificationTime())
-    if not statuses:
+    fs, hpath = _hadoop_fs(spark, f"{root}/latest")
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return max(names).split("-")[1] if names else None
+
+
+def _point_to(spark: SparkSession, root: str, run: PublishedRun) -> PublishedRun:
+    """Make ``run`` the latest published one."""
+    if _latest_run_id(spark, root) != run.run_id:
+        write_text(spark, f"{root}/latest/{time.time_ns():020d}-{run.run_id}-{uuid.uuid4().hex}", "")
+    return run
+
+
+def latest_published(spark: SparkSession, root: str) -> PublishedRun | None:
+    """The published run of the input that was loaded last."""
+    run_id = _latest_run_id(spark, root)
+    if run_id is None:
         return None
-    info = json.loads(read_text(spark, statuses[-1].getPath().toString()))
-    return PublishedRun(info["run_id"], info["paths"])
+    return PublishedRun(run_id, json.loads(read_text(spark, f"{root}/published/{run_id}"))["paths"])
 
 
 def load_warehouse(spark: SparkSession, feed: DataFrame, root: str, strict: bool = False) -> PublishedRun:
@@ -111,23 +133,23 @@ def load_warehouse(spark: SparkSession, feed: DataFrame, root: str, strict: bool
     run_id = input_fingerprint(spark, feed)
     marker = f"{root}/published/{run_id}"
     if path_exists(spark, marker):
-        return PublishedRun(run_id, json.loads(read_text(spark, marker))["paths"])
+        return _point_to(spark, root, PublishedRun(run_id, json.loads(read_text(spark, marker))["paths"]))
     rejected = f"{root}/rejected/{run_id}"
     if path_exists(spark, rejected):
         info = json.loads(read_text(spark, rejected))
         return _finish_rejected(PublishedRun(run_id, info["paths"], False, info["violations"]), strict)
 
-    run_dir = f"{root}/runs/{run_id}"
-    if path_exists(spark, run_dir):
-        run_dir = f"{run_dir}-{abs(hash((run_id, spark.sparkContext.applicationId))) % 10**8}"
-    paths = {
-        name: f"{run_dir}/{name}" for name in ["quarantine", "current_complaints", "clean_complaints", *TABLE_NAMES]
-    }
+    run_dir = f"{root}/runs/{run_id}-{uuid.uuid4().hex}"
+    names = ["quarantine", "current_complaints", "satisfaction_medians", "clean_complaints", *TABLE_NAMES]
+    paths = {name: f"{run_dir}/{name}" for name in names}
 
     loaded = load_feed(feed)
     loaded.quarantine.write.parquet(paths["quarantine"])
     loaded.current.write.parquet(paths["current_complaints"])
-    clean_complaints(spark.read.parquet(paths["current_complaints"])).write.parquet(paths["clean_complaints"])
+    current = spark.read.parquet(paths["current_complaints"])
+    satisfaction_medians(current).write.parquet(paths["satisfaction_medians"])
+    medians = spark.read.parquet(paths["satisfaction_medians"])
+    clean_complaints(current, medians).write.parquet(paths["clean_complaints"])
     clean = spark.read.parquet(paths["clean_complaints"])
 
     star = build_star(clean)
@@ -136,9 +158,10 @@ def load_warehouse(spark: SparkSession, feed: DataFrame, root: str, strict: bool
             table.write.parquet(paths[name])
     stored = {name: spark.read.parquet(paths[name]) for name in ["dim_product", "dim_channel", "dim_geography"]}
     fact = fact_complaints(clean, stored["dim_product"], stored["dim_channel"], stored["dim_geography"])
-    fact.withColumn("complaint_month", F.date_format("complaint_date", "yyyy-MM")).write.partitionBy(
-        "complaint_month"
-    ).parquet(paths["fact_complaints"])
+    by_month = fact.withColumn("complaint_month", F.date_format("complaint_date", "yyyy-MM"))
+    # Few files a month, and large months still split over several tasks.
+    by_month = by_month.hint("rebalance", F.col("complaint_month"))
+    by_month.write.partitionBy("complaint_month").parquet(paths["fact_complaints"])
 
     staged = PublishedRun(run_id, paths)
     check_path = f"{run_dir}/constraint_check"
@@ -151,8 +174,8 @@ def load_warehouse(spark: SparkSession, feed: DataFrame, root: str, strict: bool
             return _finish_rejected(PublishedRun(run_id, info["paths"], False, info["violations"]), strict)
         return _finish_rejected(PublishedRun(run_id, paths, False, detail), strict)
     if not _create_marker(spark, marker, {"run_id": run_id, "paths": paths}):
-        return PublishedRun(run_id, json.loads(read_text(spark, marker))["paths"])
-    return staged
+        staged = PublishedRun(run_id, json.loads(read_text(spark, marker))["paths"])
+    return _point_to(spark, root, staged)
 
 
 def _create_marker(spark: SparkSession, path: str, info: dict) -> bool:

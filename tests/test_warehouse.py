@@ -67,3 +67,49 @@ def test_rejected_load_is_reported_and_not_published(spark):
     assert latest_published(spark, root) is None
     with pytest.raises(ConstraintViolation):
         load_warehouse(spark, feed, root, strict=True)
+
+
+def _made_up_feed(spark, complaint_id, age=40):
+    """A delivered feed of one made-up complaint."""
+    from complaintlake.sources.schemas import FEED_SCHEMA
+    from tests.helpers import BASE
+
+    path = new_run_dir(spark, "one-row-feed")
+    row = {**BASE, "complaint_id": complaint_id, "complaint_date": "2024-01-01 09:00:00", "customer_age": age}
+    values = [tuple(row.get(f.name) for f in FEED_SCHEMA.fields[:-2]) + (dt.datetime(2024, 1, 2), 1)]
+    spark.createDataFrame(values, FEED_SCHEMA).write.parquet(path)
+    return spark.read.schema(FEED_SCHEMA).parquet(path)
+
+
+def test_latest_load_is_the_input_loaded_last(spark):
+    root = new_run_dir(spark, "warehouse-order-test")
+    a, b = _made_up_feed(spark, "A"), _made_up_feed(spark, "B")
+    runs = [load_warehouse(spark, feed, root).run_id for feed in (a, b, a)]
+    assert runs[0] == runs[2] != runs[1]
+    assert latest_published(spark, root).run_id == runs[0]
+
+
+def test_load_succeeds_after_interrupted_attempts(spark, monkeypatch):
+    import pytest
+
+    from complaintlake.plans import warehouse_load
+
+    root, feed = new_run_dir(spark, "warehouse-retry-test"), _made_up_feed(spark, "A")
+
+    def stop(*args):
+        raise RuntimeError("interrupted")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse_load, "build_star", stop)
+        for _ in range(3):
+            with pytest.raises(RuntimeError, match="interrupted"):
+                load_warehouse(spark, feed, root)
+    assert load_warehouse(spark, feed, root).read(spark, "fact_complaints").count() == 1
+
+
+def test_fingerprint_follows_the_load_version(spark):
+    from complaintlake.plans.warehouse_load import input_fingerprint
+
+    feed = _made_up_feed(spark, "A")
+    assert input_fingerprint(spark, feed) == input_fingerprint(spark, feed)
+    assert input_fingerprint(spark, feed, version=1) != input_fingerprint(spark, feed, version=2)
