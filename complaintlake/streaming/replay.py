@@ -56,13 +56,19 @@ def open_backlog(feed: DataFrame, sla_days: int = 5) -> DataFrame:
     """After each batch: complaints in progress, those past the SLA, and those resolved in the batch.
 
     A complaint's state after batch b is its delivered row with the greatest
-    received_at among batches <= b.  Each state holds from the batch that set
-    it until the next change, so open complaints are counted by expanding
-    only the in-progress spells over their batches.
+    received_at among batches <= b, and holds until the next change.  Open
+    complaints are counted per complaint day and batch, so the rows spread over
+    the batches grow with the calendar and not with the complaints.  Days before
+    a batch's cut-off are overdue as a whole; only complaints of the cut-off day
+    are compared one by one.
     """
     rows = with_parsed_timestamps(feed).filter(F.col("quarantine_reason").isNull())
     batches = feed.groupBy("batch_id").agg(F.max("received_at").alias("batch_time"))
-    seq = batches.withColumn("seq", F.row_number().over(Window.orderBy("batch_id")))
+    cutoff = F.col("batch_time") - F.expr(f"interval {sla_days} days")
+    seq = batches.select(
+        "batch_id", F.row_number().over(Window.orderBy("batch_id")).alias("seq"), F.count(F.lit(1)).over(Window.partitionBy()).alias("last_seq"),
+        cutoff.alias("cutoff"), F.to_date(cutoff).alias("cutoff_day"),
+    )
 
     best_in_batch = rows.groupBy("complaint_id", "batch_id").agg(
         F.max_by(F.struct("received_at", "resolution_status", "complaint_date"), "received_at").alias("v")
@@ -70,34 +76,43 @@ def open_backlog(feed: DataFrame, sla_days: int = 5) -> DataFrame:
     per_complaint = Window.partitionBy("complaint_id").orderBy("batch_id")
     running = best_in_batch.withColumn(
         "state", F.max("v").over(per_complaint.rowsBetween(Window.unboundedPreceding, 0))
-    ).join(seq.select("batch_id", "seq"), "batch_id")
+    ).join(seq.select("batch_id", "seq", "last_seq"), "batch_id")
+    order = Window.partitionBy("complaint_id").orderBy("seq")
     spells = running.select(
-        "complaint_id", "seq",
+        "seq", "last_seq",
         (F.col("state.resolution_status") == IN_PROGRESS).alias("is_open"),
         F.col("state.complaint_date").alias("complaint_date"),
-        F.lead("seq").over(Window.partitionBy("complaint_id").orderBy("seq")).alias("next_seq"),
-        F.lag(F.col("state.resolution_status") == IN_PROGRESS).over(Window.partitionBy("complaint_id").orderBy("seq")).alias("was_open"),
+        F.lead("seq").over(order).alias("next_seq"),
+        F.lag(F.col("state.resolution_status") == IN_PROGRESS).over(order).alias("was_open"),
     )
-    last_seq = F.broadcast(seq.agg(F.max("seq").alias("_last")).withColumn("_k", F.lit(1)))
-    open_spells = spells.filter("is_open").withColumn("_k", F.lit(1)).join(last_seq, "_k").select(
-        "complaint_id", "complaint_date",
-        F.explode(F.sequence("seq", F.coalesce(F.col("next_seq") - 1, F.col("_last")))).alias("seq"),
+    opened = spells.filter("is_open").withColumn("day", F.to_date("complaint_date"))
+    changes = opened.select("day", "last_seq", "seq", F.lit(1).alias("change")).unionByName(
+        opened.filter("next_seq IS NOT NULL").select("day", "last_seq", F.col("next_seq").alias("seq"), F.lit(-1).alias("change"))
+    ).groupBy("day", "last_seq", "seq").agg(F.sum("change").alias("change"))
+    per_day = Window.partitionBy("day").orderBy("seq")
+    levels = changes.select(
+        "day", "seq", F.sum("change").over(per_day).alias("open"),
+        F.coalesce(F.lead("seq").over(per_day) - 1, F.col("last_seq").cast("int")).alias("until"),
     )
-    batch_clock = seq.select("seq", "batch_time")
-    open_counts = open_spells.join(batch_clock, "seq").groupBy("seq").agg(
-        F.count(F.lit(1)).alias("open_complaints"),
-        F.count_if(F.col("complaint_date") < F.col("batch_time") - F.expr(f"interval {sla_days} days")).alias("overdue"),
+    open_counts = levels.select("day", "open", F.explode(F.sequence("seq", "until")).alias("seq")).join(seq, "seq").groupBy("seq").agg(
+        F.sum("open").alias("open_complaints"),
+        F.sum(F.when(F.col("day") < F.col("cutoff_day"), F.col("open")).otherwise(0)).alias("overdue_days"),
     )
+    marks = seq.select(F.col("seq").alias("at"), "cutoff", "cutoff_day")
+    holds = (F.col("at") >= F.col("seq")) & (F.col("next_seq").isNull() | (F.col("at") < F.col("next_seq")))
+    on_cutoff_day = opened.join(marks, F.col("day") == F.col("cutoff_day")).filter(holds & (F.col("complaint_date") < F.col("cutoff")))
+    on_cutoff_day = on_cutoff_day.groupBy(F.col("at").alias("seq")).agg(F.count(F.lit(1)).alias("overdue_rest"))
     resolved = spells.filter(F.col("was_open") & ~F.col("is_open")).groupBy("seq").agg(
         F.count(F.lit(1)).alias("resolved_in_batch")
     )
     return (
         seq.join(open_counts, "seq", "left")
+        .join(on_cutoff_day, "seq", "left")
         .join(resolved, "seq", "left")
         .select(
             "batch_id",
             F.coalesce("open_complaints", F.lit(0)).cast("long").alias("open_complaints"),
-            F.coalesce("overdue", F.lit(0)).cast("long").alias("overdue"),
+            (F.coalesce("overdue_days", F.lit(0)) + F.coalesce("overdue_rest", F.lit(0))).cast("long").alias("overdue"),
             F.coalesce("resolved_in_batch", F.lit(0)).cast("long").alias("resolved_in_batch"),
         )
         .orderBy("batch_id")
