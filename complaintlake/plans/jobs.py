@@ -30,7 +30,7 @@ from complaintlake.plans import dashboard, tables
 from complaintlake.session import new_run_dir
 from complaintlake.sources import csv_exports as csv_source
 from complaintlake.sources.feed import read_csv_exports, read_feed, read_selections, read_stop_words
-from complaintlake.streaming import replay
+from complaintlake.streaming import feed_merge, replay
 
 # --- feed and cleaning -------------------------------------------------------
 
@@ -448,7 +448,15 @@ def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.approx_spend_quantiles(warehouse.dim_customer(tables.clean(spark, data_dir)))
 
 
-# --- per-batch replays ------------------------------------------------------------------
+# --- batch by batch ---------------------------------------------------------------------
+
+
+def incremental_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current complaints, merged delivery by delivery; each merge resumes from the checkpoint of the one before."""
+    run = new_run_dir(spark, "feed_merge")
+    for _ in feed_merge.deliver_in_order(spark, read_feed(spark, data_dir), f"{run}/landing"):
+        feed_merge.merge_feed_stream(spark, f"{run}/landing", f"{run}/target", f"{run}/checkpoint", files_per_trigger=1000).awaitTermination()
+    return feed_merge.current_state(spark, f"{run}/target")
 
 
 def hourly_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:

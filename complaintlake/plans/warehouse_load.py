@@ -65,6 +65,16 @@ def read_text(spark: SparkSession, path: str) -> str:
     return "\n".join(r.value for r in spark.read.text(path).collect())
 
 
+def read_markers(spark: SparkSession, folder: str) -> list[dict]:
+    """The JSON marker files of ``folder`` in the order of their names, read in one job."""
+    if not path_exists(spark, folder):
+        return []
+    fs, hpath = _hadoop_fs(spark, folder)
+    names = [status.getPath().toString() for status in fs.listStatus(hpath)]
+    rows = spark.read.text(names).select("_metadata.file_name", "value").collect() if names else []
+    return [json.loads(row.value) for row in sorted(rows)]
+
+
 def input_fingerprint(spark: SparkSession, df: DataFrame, version: int = LOAD_VERSION) -> str:
     """A hash of the load's version and the input files' paths, sizes and modification times.
 

@@ -18,11 +18,12 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complaintlake.plans.warehouse_load import path_exists, read_text, write_text
+from complaintlake.plans.warehouse_load import path_exists, read_markers, write_text
 from complaintlake.sources.feed import latest_versions, with_parsed_timestamps
 from complaintlake.sources.schemas import FEED_SCHEMA, RAW_COLUMNS
 
@@ -44,26 +45,13 @@ def _write_epoch(spark: SparkSession, target: str, batch: DataFrame, epoch_id: i
 
 
 def committed_deltas(spark: SparkSession, target: str) -> list[str]:
-    """Paths of the committed deltas (one small marker per epoch, listed from the commit folder)."""
-    commits = f"{target}/_commits"
-    if not path_exists(spark, commits):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(commits)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(s.getPath().toString() for s in fs.listStatus(hpath))
-    return [json.loads(read_text(spark, n))["delta"] for n in names]
+    """Paths of the committed deltas, oldest epoch first."""
+    return [marker["delta"] for marker in read_markers(spark, f"{target}/_commits")]
 
 
 def _latest_snapshot(spark: SparkSession, target: str) -> dict | None:
-    folder = f"{target}/_snapshots"
-    if not path_exists(spark, folder):
-        return None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(s.getPath().toString() for s in fs.listStatus(hpath))
-    return json.loads(read_text(spark, names[-1])) if names else None
+    snapshots = read_markers(spark, f"{target}/_snapshots")
+    return snapshots[-1] if snapshots else None
 
 
 def _versions(spark: SparkSession, target: str) -> DataFrame | None:
@@ -119,3 +107,20 @@ def merge_feed_stream(spark: SparkSession, landing_dir: str, target: str, checkp
         .trigger(availableNow=True)
         .start()
     )
+
+
+def deliver_in_order(spark: SparkSession, feed: DataFrame, landing_dir: str, deliveries: int = 8) -> Iterator[int]:
+    """Land a stored feed as successive deliveries of consecutive batches; yields after each one.
+
+    The feed is divided once by ranges of ``batch_id``.  A range lands when the
+    caller asks for it, so whoever merges between two of them sees the batches in
+    their order.
+    """
+    bounds = feed.approxQuantile("batch_id", [i / deliveries for i in range(1, deliveries)], 0.01)
+    number = sum((F.coalesce(F.col("batch_id") > bound, F.lit(False)).cast("int") for bound in bounds), F.lit(0))
+    divided = f"{landing_dir}-divided"
+    feed.withColumn("delivery", number).write.partitionBy("delivery").parquet(divided)
+    for delivery in range(deliveries):
+        part = spark.read.parquet(divided).where(F.col("delivery") == delivery).drop("delivery")
+        part.write.mode("append").parquet(landing_dir)
+        yield delivery

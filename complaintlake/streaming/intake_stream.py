@@ -23,7 +23,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complaintlake.plans.warehouse_load import path_exists, read_text, write_text
+from complaintlake.plans.warehouse_load import path_exists, read_markers, read_text, write_text
 from complaintlake.sources.feed import with_parsed_timestamps
 from complaintlake.sources.schemas import FEED_SCHEMA
 
@@ -90,7 +90,7 @@ def start_intake_stream(spark: SparkSession, landing_dir: str, target: str, chec
 
 
 def _committed(spark: SparkSession, target: str, kind: str) -> list[str]:
-    return [json.loads(read_text(spark, m))[kind] for m in _markers(spark, target)]
+    return [marker[kind] for marker in read_markers(spark, f"{target}/_commits")]
 
 
 def hourly_counts(spark: SparkSession, target: str) -> DataFrame:

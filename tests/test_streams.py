@@ -76,3 +76,16 @@ def test_compaction_keeps_current_state(spark):
     assert feed_merge.compact(spark, f"{run}/target") is not None
     after = sorted(map(tuple, feed_merge.current_state(spark, f"{run}/target").collect()), key=str)
     assert before == after
+
+
+def test_merge_resumes_after_half_of_the_deliveries(spark):
+    run = new_run_dir(spark, "merge-resume-test")
+    feed = spark.createDataFrame([r for rows in _batches().values() for r in rows], FEED_SCHEMA)
+    paths = f"{run}/landing", f"{run}/target", f"{run}/checkpoint"
+    states = []
+    for _ in feed_merge.deliver_in_order(spark, feed, paths[0], deliveries=2):
+        feed_merge.merge_feed_stream(spark, *paths, files_per_trigger=100).awaitTermination()
+        states.append({r["complaint_id"]: r["resolution_status"] for r in feed_merge.current_state(spark, paths[1]).collect()})
+    assert states[0] == {"A": "Closed with Explanation", "B": "In Progress", "C": "In Progress"}
+    assert states[1] == {**states[0], "D": "In Progress", "E": "In Progress"}
+    assert len(feed_merge.committed_deltas(spark, paths[1])) == 2
