@@ -44,7 +44,8 @@ def archive_records(pages: DataFrame, revisit_bytes: int = 0, id_column: str = "
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), html.alias("html"))
     rows = rows.withColumns({"sha1": F.sha1("html"), "size": F.octet_length("html")})
     first = rows.where(F.col("size") >= revisit_bytes).groupBy("sha1").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    first = first.where("copies > 1").select("sha1", "first")
+    # Stored, so that its size is known: if it is small, no payload is shuffled.
+    first = stored(pages.sparkSession, first.where("copies > 1").select("sha1", "first"), "warc-copies")
     rows = rows.join(first, "sha1", "left")
     revisit = F.coalesce(F.col("first") != F.col("id"), F.col("first").isNotNull())
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size").cast("string"), F.lit("\r\n\r\n"))
@@ -116,23 +117,30 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of all WARC files under ``path``: ``file, start, header, block``.
 
     Files are read in byte ranges.  A payload that holds the magic of a record is
-    put together again from its parts.
+    put together again from its parts; only those payloads are shuffled.
     """
     parts = _candidates(spark, path)
     where = stored(spark, parts.drop("content"), "warc-candidates")
     ranges = where.groupBy("file", "block").agg(F.sum(F.col("size") + len(MAGIC)).alias("bytes"))
     # The text before the first magic of a file is empty, so its first record starts at 0.
     before = F.sum("bytes").over(Window.partitionBy("file").orderBy("block")) - F.col("bytes") - len(MAGIC)
-    ranges = ranges.select("file", "block", before.alias("before"))
+    ranges = stored(spark, ranges.select("file", "block", before.alias("before")), "warc-ranges")
     placed = where.join(ranges, ["file", "block"]).withColumn("start", F.col("before") + F.col("at"))
     pointers = placed.where("length IS NOT NULL AND start >= 0").select("file", "start", (F.col("start") + F.col("length")).alias("next"))
     records = reachable(spark, pointers)
     marked = placed.join(records.withColumn("real", F.lit(True)), ["file", "start"], "left")
-    record = F.max(F.when(F.col("real"), F.col("start"))).over(Window.partitionBy("file").orderBy("start"))
-    owners = marked.withColumn("record", record).where("record IS NOT NULL").select("file", "block", "at", "start", "record")
-    whole = parts.join(owners, ["file", "block", "at"]).groupBy("file", "record").agg(F.sort_array(F.collect_list(F.struct("start", "content"))).alias("parts"))
+    along = Window.partitionBy("file").orderBy("start")
+    record = F.max(F.when(F.col("real"), F.col("start"))).over(along)
+    real = F.coalesce("real", F.lit(False))
+    whole = real & F.lead(real, 1, True).over(along)
+    rest = marked.withColumns({"record": record, "whole": whole}).where("NOT whole").select("file", "block", "at", "start", "record")
+    rest = stored(spark, rest, "warc-parts")
+    place = ["file", "block", "at"]
+    single = parts.join(rest, place, "left_anti").join(ranges, ["file", "block"])
+    single = single.select("file", (F.col("before") + F.col("at")).alias("start"), "content")
+    split = parts.join(rest.where("record IS NOT NULL"), place).groupBy("file", "record").agg(F.sort_array(F.collect_list(F.struct("start", "content"))).alias("parts"))
     content = F.aggregate(F.slice("parts", 2, F.size("parts")), F.col("parts")[0]["content"], lambda text, part: F.concat(text, F.lit(MAGIC).cast("binary"), part["content"]))
-    return _split(whole.select("file", F.col("record").alias("start"), content.alias("content")))
+    return _split(single.unionByName(split.select("file", F.col("record").alias("start"), content.alias("content"))))
 
 
 def _split(records: DataFrame) -> DataFrame:
