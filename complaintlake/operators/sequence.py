@@ -54,3 +54,19 @@ def with_previous(
     prev = F.coalesce(F.col("_prev_row"), F.col("_prev_bucket_row"))
     out = joined.withColumns({f"{prefix}{c}": prev.getField(c) for c in carry})
     return out.drop("_bucket", "_prev_row", "_key", "_bucket_r", "_prev_bucket_row")
+
+
+def with_running_total(df: DataFrame, key: str, time_col: str, tiebreak: str, amount: str, name: str, bucket_seconds: int = 3600) -> DataFrame:
+    """Replace ``amount`` by ``name``: its sum over the key's rows up to and including this one.
+
+    Rows are ordered and divided as in ``with_previous``: each row adds up its
+    own bucket, and the totals of the buckets before it come from the summary.
+    """
+    keyed = df.withColumn("_bucket", F.floor(epoch_seconds(time_col) / F.lit(bucket_seconds)))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = keyed.groupBy(key, "_bucket").agg(F.sum(amount).alias("_total")).select(
+        key, "_bucket", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before")
+    )
+    upto = Window.partitionBy(key, "_bucket").orderBy(time_col, tiebreak).rowsBetween(Window.unboundedPreceding, 0)
+    inner = keyed.withColumn("_within", F.sum(amount).over(upto))
+    return inner.join(before, [key, "_bucket"]).withColumn(name, F.col("_before") + F.col("_within")).drop("_bucket", "_before", "_within", amount)

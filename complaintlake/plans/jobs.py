@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from complaintlake.operators import (
     cleaning,
+    customers,
     escalation,
     explore,
     insights,
@@ -25,12 +26,14 @@ from complaintlake.operators import (
     statistics,
     text,
     warehouse,
+    workload,
 )
 from complaintlake.plans import dashboard, tables
 from complaintlake.session import new_run_dir
 from complaintlake.sources import csv_exports as csv_source
+from complaintlake.sources.csv_files import read_exported_csv, write_complaints_csv
 from complaintlake.sources.feed import read_csv_exports, read_feed, read_selections, read_stop_words
-from complaintlake.streaming import feed_merge, replay
+from complaintlake.streaming import backlog_stream, feed_merge, intake_stream
 
 # --- feed and cleaning -------------------------------------------------------
 
@@ -448,6 +451,41 @@ def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.approx_spend_quantiles(warehouse.dim_customer(tables.clean(spark, data_dir)))
 
 
+# --- customers and workload ------------------------------------------------------------
+
+
+def customer_sequence_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.sequence_stats(tables.clean(spark, data_dir))
+
+
+def complaint_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.complaint_episodes(tables.clean(spark, data_dir))
+
+
+def customer_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.profile_history(tables.clean(spark, data_dir))
+
+
+def team_daily_caseload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workload.team_daily_caseload(tables.clean(spark, data_dir))
+
+
+def spike_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workload.spike_drivers(tables.clean(spark, data_dir))
+
+
+def monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workload.monthly_restatement(read_feed(spark, data_dir), tables.clean(spark, data_dir))
+
+
+def clean_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table as headed CSV files in a folder of their own, read back from them."""
+    clean = tables.clean(spark, data_dir)
+    path = new_run_dir(spark, "clean_csv_export")
+    write_complaints_csv(clean, path)
+    return read_exported_csv(spark, path, clean.schema)
+
+
 # --- batch by batch ---------------------------------------------------------------------
 
 
@@ -459,18 +497,28 @@ def incremental_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_merge.current_state(spark, f"{run}/target")
 
 
+def incremental_feed_merge_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest valid version of each complaint, as compacted into one table after the last delivery was merged."""
+    run = new_run_dir(spark, "feed_merge")
+    for _ in feed_merge.deliver_in_order(spark, read_feed(spark, data_dir), f"{run}/landing"):
+        feed_merge.merge_feed_stream(spark, f"{run}/landing", f"{run}/target", f"{run}/checkpoint", files_per_trigger=1000).awaitTermination()
+    return spark.read.parquet(feed_merge.compact(spark, f"{run}/target"))
+
+
 def hourly_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct new complaints per event-time hour under a two-day watermark; late rows go to a side table."""
-    intake = replay.hourly_intake(read_feed(spark, data_dir))
-    out = new_run_dir(spark, "hourly_intake")
-    intake.late_rows.write.parquet(f"{out}/late_rows")
-    intake.counts.write.parquet(f"{out}/counts")
-    return spark.read.parquet(f"{out}/counts")
+    run = new_run_dir(spark, "hourly_intake")
+    for _ in feed_merge.deliver_in_order(spark, read_feed(spark, data_dir), f"{run}/landing"):
+        intake_stream.start_intake_stream(spark, f"{run}/landing", f"{run}/target", f"{run}/checkpoint").awaitTermination()
+    return intake_stream.hourly_counts(spark, f"{run}/target")
 
 
 def open_complaint_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each delivery batch: open complaints, those past the five-day SLA, and those resolved in it."""
-    return replay.open_backlog(read_feed(spark, data_dir))
+    run = new_run_dir(spark, "open_backlog")
+    for _ in feed_merge.deliver_in_order(spark, read_feed(spark, data_dir), f"{run}/landing"):
+        backlog_stream.start_backlog_stream(spark, f"{run}/landing", f"{run}/target", f"{run}/checkpoint").awaitTermination()
+    return backlog_stream.backlog_counts(spark, f"{run}/target")
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

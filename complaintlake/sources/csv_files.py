@@ -60,15 +60,39 @@ def malformed_csv_records(spark: SparkSession, path: str, schema: StructType = R
 def write_complaints_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed CSV part files into ``path``, which must not exist yet.
 
-    Timestamps are written as ``yyyy-MM-dd HH:mm:ss`` and missing values as
-    empty fields.
+    Timestamps are written as ``yyyy-MM-dd HH:mm:ss``, missing values as empty
+    fields and empty texts as two double quotes.  White space around texts stays.
     """
     (
         df.write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)
     )
+
+
+def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that ``write_complaints_csv`` wrote, unchanged; a value that does not fit ``schema`` fails the job.
+
+    Texts may hold line breaks, so a file is read by one task.  A missing value
+    is told from an empty text by a character that no text holds.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("lineSep", "\n")
+        .option("nullValue", "\uffff")
+        .option("emptyValue", "")
+        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )

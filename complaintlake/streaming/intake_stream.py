@@ -1,16 +1,15 @@
 """Streaming count of new complaints per event-time hour under a watermark.
 
-Each micro-batch (one delivered batch when files land one per batch) is
-handled by ``foreachBatch``:
+Each micro-batch holds whole delivery batches, handled by ``foreachBatch`` in
+ascending order:
 
-- the watermark in force is the running maximum ``complaint_date`` of the
-  committed earlier epochs minus the delay; it is a single value carried in
-  each epoch's commit marker;
-- rows older than it are late and go to the ``late_rows`` side table;
+- the watermark advances after each batch; the latest ``complaint_date`` seen
+  is carried to the next micro-batch in the commit marker;
+- rows older than the watermark are late and go to the ``late_rows`` side table;
 - the other rows are appended to the ``kept`` deltas.
 
 The hourly counts are distinct complaint ids per hour window over the committed
-deltas, so a re-delivered complaint counts once.  An epoch replayed after a
+deltas, so a re-delivered complaint counts once.  A micro-batch repeated after a
 restart finds its commit marker and writes nothing.
 """
 
@@ -23,87 +22,50 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complaintlake.plans.warehouse_load import path_exists, read_markers, read_text, write_text
-from complaintlake.sources.feed import with_parsed_timestamps
+from complaintlake.plans.warehouse_load import path_exists, read_markers, write_text
 from complaintlake.sources.schemas import FEED_SCHEMA
-
-_FORMAT = "%Y-%m-%d %H:%M:%S"
-
-
-def _markers(spark: SparkSession, target: str) -> list[str]:
-    commits = f"{target}/_commits"
-    if not path_exists(spark, commits):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(commits)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(s.getPath().toString() for s in fs.listStatus(hpath))
-
-
-def _running_max_before(spark: SparkSession, target: str, epoch_id: int) -> dt.datetime | None:
-    earlier = [m for m in _markers(spark, target) if int(m.rsplit("/", 1)[1]) < epoch_id]
-    if not earlier:
-        return None
-    value = json.loads(read_text(spark, earlier[-1]))["running_max"]
-    return dt.datetime.strptime(value, _FORMAT) if value else None
+from complaintlake.streaming import replay
 
 
 def _intake_epoch(spark: SparkSession, target: str, batch: DataFrame, epoch_id: int, delay_days: int) -> None:
     marker = f"{target}/_commits/{epoch_id:012d}"
     if path_exists(spark, marker):
         return
-    attempt = uuid.uuid4().hex
-    rows = with_parsed_timestamps(batch).filter(F.col("quarantine_reason").isNull()).select(
-        "batch_id", "complaint_id", "complaint_date", "received_at"
-    )
-    previous = _running_max_before(spark, target, epoch_id)
-    if previous is None:
-        late = F.lit(False)
-        watermark = F.lit(None).cast("timestamp_ntz")
-    else:
-        mark = previous - dt.timedelta(days=delay_days)
-        watermark = F.lit(mark.strftime(_FORMAT)).cast("timestamp_ntz")
-        late = F.col("complaint_date") < watermark
-    tagged = rows.withColumn("_late", late).withColumn("watermark", watermark)
-    late_path = f"{target}/late_rows/epoch={epoch_id:012d}-{attempt}"
-    kept_path = f"{target}/kept/epoch={epoch_id:012d}-{attempt}"
-    tagged.filter("_late").drop("_late").write.parquet(late_path)
-    tagged.filter(~F.col("_late")).select("complaint_id", "complaint_date").write.parquet(kept_path)
-    batch_max = spark.read.parquet(kept_path).union(
-        spark.read.parquet(late_path).select("complaint_id", "complaint_date")
-    ).agg(F.max("complaint_date")).first()[0]
-    running = max([v for v in (previous, batch_max) if v is not None], default=None)
-    write_text(spark, marker, json.dumps({
-        "running_max": running.strftime(_FORMAT) if running else None, "kept": kept_path, "late": late_path,
-    }))
+    committed = read_markers(spark, f"{target}/_commits")
+    latest = committed[-1]["latest"] if committed else None
+    seen = dt.datetime.fromisoformat(latest) if latest else None
+    attempt = f"epoch={epoch_id:012d}-{uuid.uuid4().hex}"
+    rows, kept, late = (f"{target}/{part}/{attempt}" for part in ("rows", "kept", "late_rows"))
+    replay.with_watermark(batch, delay_days, seen).select(*replay.LATE_COLUMNS, "late").write.parquet(rows)
+    tagged = spark.read.parquet(rows)
+    tagged.filter("late").drop("late").write.parquet(late)
+    tagged.filter("NOT late").select("complaint_id", "complaint_date").write.parquet(kept)
+    newest = max(filter(None, (seen, tagged.agg(F.max("complaint_date")).first()[0])), default=None)
+    write_text(spark, marker, json.dumps({"latest": newest and newest.isoformat(), "kept": kept, "late": late}))
 
 
 def start_intake_stream(spark: SparkSession, landing_dir: str, target: str, checkpoint: str, delay_days: int = 2):
-    """Start the streaming intake count over delivered feed files, one file per micro-batch, oldest first."""
-    stream = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+    """Start the count over all delivered feed files not yet handled; later files must hold later batches."""
     return (
-        stream.writeStream.foreachBatch(lambda df, epoch: _intake_epoch(spark, target, df, epoch, delay_days))
+        spark.readStream.schema(FEED_SCHEMA).parquet(landing_dir)
+        .writeStream.foreachBatch(lambda df, epoch: _intake_epoch(spark, target, df, epoch, delay_days))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def _committed(spark: SparkSession, target: str, kind: str) -> list[str]:
-    return [marker[kind] for marker in read_markers(spark, f"{target}/_commits")]
+def _committed(spark: SparkSession, target: str, kind: str, schema: str) -> DataFrame:
+    paths = [marker[kind] for marker in read_markers(spark, f"{target}/_commits")]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def hourly_counts(spark: SparkSession, target: str) -> DataFrame:
     """Distinct complaints per hour window over the committed kept rows."""
-    paths = _committed(spark, target, "kept")
-    if not paths:
-        return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, complaints long")
-    kept = spark.read.parquet(*paths)
-    return kept.groupBy(F.window("complaint_date", "1 hour").alias("w")).agg(
-        F.count_distinct("complaint_id").alias("complaints")
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "complaints")
+    return replay.hourly_counts(_committed(spark, target, "kept", "complaint_id string, complaint_date timestamp_ntz"))
 
 
 def late_rows(spark: SparkSession, target: str) -> DataFrame:
     """The rows dropped as late, with the watermark that dropped them."""
-    return spark.read.parquet(*_committed(spark, target, "late"))
+    schema = "batch_id long, complaint_id string, complaint_date timestamp_ntz, received_at timestamp_ntz, watermark timestamp_ntz"
+    return _committed(spark, target, "late", schema)

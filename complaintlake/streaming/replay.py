@@ -10,6 +10,7 @@ so a restart cannot double count.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from complaintlake.sources.feed import with_parsed_timestamps
 
 IN_PROGRESS = "In Progress"
+LATE_COLUMNS = ["batch_id", "complaint_id", "complaint_date", "received_at", "watermark"]
 
 
 @dataclass
@@ -26,30 +28,35 @@ class HourlyIntake:
     late_rows: DataFrame
 
 
-def hourly_intake(feed: DataFrame, delay_days: int = 2) -> HourlyIntake:
-    """Distinct complaints per event-time hour; rows older than the batch's watermark are late.
+def with_watermark(feed: DataFrame, delay_days: int = 2, seen_before: dt.datetime | None = None) -> DataFrame:
+    """Valid feed rows with the ``watermark`` in force when their batch starts, and whether they are ``late``.
 
-    The watermark in force when batch b starts is (latest complaint_date seen
-    in earlier batches) - ``delay_days``; none for the first batch.
+    The watermark is (latest complaint_date seen in earlier batches) -
+    ``delay_days``; none for the first batch.  ``seen_before`` is the latest
+    complaint_date of batches before those in ``feed``.
     """
-    rows = with_parsed_timestamps(feed).filter(F.col("quarantine_reason").isNull())
+    rows = with_parsed_timestamps(feed, ["complaint_date"]).filter(F.col("quarantine_reason").isNull())
     per_batch = rows.groupBy("batch_id").agg(F.max("complaint_date").alias("_batch_max"))
     earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select(
         F.col("batch_id").alias("_b"),
-        (F.max("_batch_max").over(earlier) - F.expr(f"interval {delay_days} days")).alias("watermark"),
+        (F.greatest(F.max("_batch_max").over(earlier), F.lit(seen_before).cast("timestamp_ntz")) - F.expr(f"interval {delay_days} days")).alias("watermark"),
     )
     tagged = rows.join(marks, rows["batch_id"] == marks["_b"], "left")
-    late = F.col("watermark").isNotNull() & (F.col("complaint_date") < F.col("watermark"))
-    kept = tagged.filter(~late)
-    window = F.window("complaint_date", "1 hour")
-    counts = kept.groupBy(window.alias("w")).agg(F.count_distinct("complaint_id").alias("complaints")).select(
+    return tagged.withColumn("late", F.coalesce(F.col("complaint_date") < F.col("watermark"), F.lit(False)))
+
+
+def hourly_counts(kept: DataFrame) -> DataFrame:
+    """Distinct complaints per event-time hour."""
+    return kept.groupBy(F.window("complaint_date", "1 hour").alias("w")).agg(F.count_distinct("complaint_id").alias("complaints")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "complaints"
     )
-    late_rows = tagged.filter(late).select(
-        "batch_id", "complaint_id", "complaint_date", "received_at", "watermark"
-    )
-    return HourlyIntake(counts=counts, late_rows=late_rows)
+
+
+def hourly_intake(feed: DataFrame, delay_days: int = 2) -> HourlyIntake:
+    """Distinct complaints per event-time hour; rows older than their batch's watermark are late."""
+    tagged = with_watermark(feed, delay_days)
+    return HourlyIntake(counts=hourly_counts(tagged.filter("NOT late")), late_rows=tagged.filter("late").select(*LATE_COLUMNS))
 
 
 def open_backlog(feed: DataFrame, sla_days: int = 5) -> DataFrame:
@@ -62,7 +69,7 @@ def open_backlog(feed: DataFrame, sla_days: int = 5) -> DataFrame:
     a batch's cut-off are overdue as a whole; only complaints of the cut-off day
     are compared one by one.
     """
-    rows = with_parsed_timestamps(feed).filter(F.col("quarantine_reason").isNull())
+    rows = with_parsed_timestamps(feed, ["complaint_date"]).filter(F.col("quarantine_reason").isNull())
     batches = feed.groupBy("batch_id").agg(F.max("received_at").alias("batch_time"))
     cutoff = F.col("batch_time") - F.expr(f"interval {sla_days} days")
     seq = batches.select(

@@ -5,9 +5,11 @@ import os
 import time
 from urllib.parse import urlparse
 
+from complaintlake.plans import jobs
 from complaintlake.session import new_run_dir
+from complaintlake.sources.feed import read_feed
 from complaintlake.sources.schemas import FEED_SCHEMA
-from complaintlake.streaming import feed_merge, intake_stream, replay
+from complaintlake.streaming import backlog_stream, feed_merge, intake_stream, replay
 from tests.helpers import BASE
 
 
@@ -89,3 +91,29 @@ def test_merge_resumes_after_half_of_the_deliveries(spark):
     assert states[0] == {"A": "Closed with Explanation", "B": "In Progress", "C": "In Progress"}
     assert states[1] == {**states[0], "D": "In Progress", "E": "In Progress"}
     assert len(feed_merge.committed_deltas(spark, paths[1])) == 2
+
+
+def test_intake_and_backlog_resume_after_half_of_the_deliveries(spark):
+    run = new_run_dir(spark, "stream-resume-test")
+    feed = spark.createDataFrame([r for rows in _batches().values() for r in rows], FEED_SCHEMA)
+    want = sorted(map(tuple, replay.open_backlog(feed).collect()))
+    for done in feed_merge.deliver_in_order(spark, feed, f"{run}/landing", deliveries=2):
+        intake_stream.start_intake_stream(spark, f"{run}/landing", f"{run}/intake", f"{run}/intake-progress").awaitTermination()
+        backlog_stream.start_backlog_stream(spark, f"{run}/landing", f"{run}/backlog", f"{run}/backlog-progress").awaitTermination()
+        got = sorted(map(tuple, backlog_stream.backlog_counts(spark, f"{run}/backlog").collect()))
+        assert got == want[: 2 * (done + 1)]
+    replayed = replay.hourly_intake(feed)
+    assert sorted(map(tuple, intake_stream.hourly_counts(spark, f"{run}/intake").collect())) == sorted(map(tuple, replayed.counts.collect()))
+    assert sorted(map(tuple, intake_stream.late_rows(spark, f"{run}/intake").collect())) == sorted(map(tuple, replayed.late_rows.collect()))
+
+
+def test_stream_jobs_equal_the_replay_of_the_whole_feed(spark, small_dir):
+    feed = read_feed(spark, small_dir)
+    assert sorted(map(tuple, jobs.open_complaint_backlog(spark, small_dir).collect())) == sorted(map(tuple, replay.open_backlog(feed).collect()))
+    assert sorted(map(tuple, jobs.hourly_intake_stream(spark, small_dir).collect())) == sorted(map(tuple, replay.hourly_intake(feed).counts.collect()))
+
+
+def test_compacted_merge_holds_the_current_complaints(spark, small_dir):
+    merged = jobs.incremental_feed_merge_snapshot(spark, small_dir)
+    assert merged.columns[-2:] == ["received_at", "batch_id"]
+    assert sorted(map(tuple, merged.drop("received_at", "batch_id").collect()), key=str) == sorted(map(tuple, jobs.current_complaints(spark, small_dir).collect()), key=str)
