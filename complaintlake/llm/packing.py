@@ -123,29 +123,36 @@ def fractional_patterns(counts: np.ndarray, capacity: int, steps: int = 60, rate
 def plan_sequences(lengths: dict[int, int], capacity: int = CAPACITY) -> list[tuple[Pattern, int]]:
     """Patterns and how many sequences follow each, so that every piece has exactly one place.
 
-    Of the fractional solution, full sequences around a piece of more than half
-    the capacity are rounded down to whole ones: such a piece needs a sequence
-    of its own in any packing.  What is left goes where it fits best.
+    The uses of all patterns of the fractional solution are rounded down to whole
+    sequences, and the pieces left over go where they fit best, first into the
+    room of those sequences.  Rounding loses a little for each pattern, so where
+    best fit alone needs fewer sequences, its plan is taken.
     """
     counts = np.zeros(capacity + 1, dtype=np.int64)
     for length, n in lengths.items():
         counts[length] += n
-    plan: Counter[Pattern] = Counter()
+    plain, left = _best_fit(counts, capacity), counts.copy()
+    whole: Counter[Pattern] = Counter()
     uses = fractional_patterns(counts, capacity) if lengths else {}
-    for pattern, amount in sorted(uses.items(), key=lambda use: (-use[0][-1][0], -use[1])):
-        if pattern[-1][0] > capacity // 2 and sum(k * n for k, n in pattern) == capacity:
-            times = min(int(amount), *(int(counts[k]) // n for k, n in pattern))
-            plan[pattern] += times
+    for pattern, amount in sorted(uses.items(), key=lambda use: (-use[1], use[0])):
+        # An exact use of 600 may be stored as 599.9999999.
+        times = min(int(amount + 1e-6), *(int(left[k]) // n for k, n in pattern))
+        if times:
+            whole[pattern] = times
             for k, n in pattern:
-                counts[k] -= times * n
-    for pattern, times in _best_fit(counts, capacity).items():
-        plan[pattern] += times
-    return sorted((pattern, times) for pattern, times in plan.items() if times)
+                left[k] -= times * n
+    rounded = _best_fit(left, capacity, whole)
+    return sorted(min(plain, rounded, key=Counter.total).items())
 
 
-def _best_fit(counts: np.ndarray, capacity: int) -> Counter[Pattern]:
-    """Longest pieces first, each into the fullest sequences that still hold it; alike sequences move together."""
+def _best_fit(counts: np.ndarray, capacity: int, begun: Counter[Pattern] = Counter()) -> Counter[Pattern]:
+    """Longest pieces first, each into the fullest sequences that still hold it; alike sequences move together.
+
+    ``begun`` has sequences that hold pieces already.
+    """
     open_: dict[int, Counter[Pattern]] = {}
+    for pattern, times in begun.items():
+        open_.setdefault(capacity - sum(k * n for k, n in pattern), Counter())[pattern] += times
     for length in np.flatnonzero(counts)[::-1].tolist():
         left = int(counts[length])
         while left:

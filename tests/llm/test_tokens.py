@@ -76,3 +76,9 @@ def test_packing_plan_is_near_the_volume():
             placed[k] = placed.get(k, 0) + n * times
     assert placed == lengths
     assert sum(n for _, n in plan) <= 1.01 * sum(k * n for k, n in lengths.items()) / 1024 + 1
+
+
+def test_packing_combines_short_pieces_exactly():
+    assert packing.plan_sequences({412: 600, 306: 1200}) == [(((306, 2), (412, 1)), 600)]
+    # No exact fit exists here: 1,020 of 1,024 tokens is the most that a sequence can hold.
+    assert packing.plan_sequences({410: 600, 305: 1200}) == [(((305, 2), (410, 1)), 600)]
