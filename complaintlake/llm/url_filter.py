@@ -16,9 +16,8 @@ from complaintlake.session import table_path
 
 # (host and path, verdict)
 RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
-# The longest context in characters, and how many URLs the models learn from at most (about).
+# The longest context in characters.
 ORDER = 4
-LEARNED_URLS = 200_000
 
 
 def url_parts(url: str | Column) -> tuple[Column, Column]:
@@ -54,6 +53,7 @@ def gram_ratios(grams: DataFrame, learned: DataFrame) -> DataFrame:
     """
     counts = learned.select("accepted", F.explode(_grams(F.col("text"))).alias("gram"))
     counts = counts.groupBy("gram").agg(F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no"))
+    counts = stored(learned.sparkSession, counts, "url-gram-counts")
     table = grams.withColumns({"yes": F.lit(1 / 256), "no": F.lit(1 / 256)})
     for order in range(ORDER + 1):
         tail = F.substring("gram", ORDER + 1 - order, order + 1)
@@ -88,10 +88,8 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: tuple[tuple[str, st
     rows = pages.select(F.col(id_column), host.alias("host"), path.alias("path"))
     rows = stored(spark, rows.withColumns({"__rule": matching_rule(F.col("host"), F.col("path"), rules), "text": F.concat("host", "path")}), "urls")
     decided = rows.where("__rule IS NOT NULL").select("text", (F.col("__rule.verdict") == "allow").alias("accepted")).distinct()
-    part = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    share = min(1.0, LEARNED_URLS / max(1, decided.count()))
-    decided = decided.where(part < F.lit(int(share * 1_000_000)))
-    learned, measured = decided.where(part % 4 != 0), decided.where(part % 4 == 0)
+    part = F.pmod(F.xxhash64("text"), F.lit(4))
+    learned, measured = decided.where(part != 0), decided.where(part == 0)
     open_ = rows.where("__rule IS NULL")
     scores = stored(spark, _scores(spark, open_.select("text").unionByName(measured.select("text")), learned), "url-scores")
     limits = {r.accepted: r for r in measured.join(scores, "text").groupBy("accepted").agg(F.avg("score").alias("mean"), F.stddev_pop("score").alias("spread")).collect()}

@@ -39,6 +39,18 @@ def test_url_models_tell_hosts_apart(spark):
     assert sum((r["verdict"] == "allow") == r["host"].startswith("good") for r in found) >= 95
 
 
+def test_url_models_learn_from_all_decided_urls(spark, monkeypatch):
+    learned, scores = [], url_filter._scores
+
+    def counted(session, texts, known):
+        learned.append(known.count())
+        return scores(session, texts.limit(50), known.limit(50))
+
+    monkeypatch.setattr(url_filter, "_scores", counted)
+    url_filter.judge_urls(spark, spark.range(400_000).selectExpr("id AS page_id", "concat('http://a.com/fr/', id) AS url"))
+    assert abs(learned[0] - 300_000) < 3_000
+
+
 def test_quality_on_texts_not_learned(spark):
     rows = [(i, ("plain words in a sentence " if i % 3 else "w@@@ x### $$$ ") * (i % 40 + 1), int(i % 3 > 0)) for i in range(600)] + [(600, "", 1), (601, None, None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
