@@ -2,7 +2,8 @@
 
 The models are smoothed Markov chains of variable order, one for accepted and
 one for rejected URLs.  They learn from URLs that a rule decides, and judge the
-rest by which of them finds a URL likelier per character.
+rest by which of them finds a URL likelier per character.  Rules see only host
+and path; the models read the whole URL with its query and fragment.
 """
 
 from __future__ import annotations
@@ -85,8 +86,8 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: tuple[tuple[str, st
     Without both kinds of learned URLs, what no rule decides is allowed.
     """
     host, path = url_parts(url_column)
-    rows = pages.select(F.col(id_column), host.alias("host"), path.alias("path"))
-    rows = stored(spark, rows.withColumns({"__rule": matching_rule(F.col("host"), F.col("path"), rules), "text": F.concat("host", "path")}), "urls")
+    rows = pages.select(F.col(id_column), host.alias("host"), path.alias("path"), F.coalesce(F.col(url_column), F.lit("")).alias("text"))
+    rows = stored(spark, rows.withColumn("__rule", matching_rule(F.col("host"), F.col("path"), rules)), "urls")
     decided = rows.where("__rule IS NOT NULL").select("text", (F.col("__rule.verdict") == "allow").alias("accepted")).distinct()
     part = F.pmod(F.xxhash64("text"), F.lit(4))
     learned, measured = decided.where(part != 0), decided.where(part == 0)

@@ -39,6 +39,15 @@ def test_url_models_tell_hosts_apart(spark):
     assert sum((r["verdict"] == "allow") == r["host"].startswith("good") for r in found) >= 95
 
 
+def test_url_models_read_the_whole_url(spark):
+    ends = ["?view=article", "?casino=bonus"]
+    rows = [(i, f"http://a{i % 17}.com/{'de' if i % 2 else 'fr'}/{i}{ends[i % 2]}") for i in range(300)]
+    rows += [(300 + i, f"{start}{ends[i % 2]}") for i, start in enumerate(["http://b.net/1", "http://b.net/1", "b.net/1", "b.net/1"])]
+    found = {r["page_id"]: r for r in url_filter.judge_urls(spark, spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert [found[300 + i]["verdict"] for i in range(4)] == ["allow", "block"] * 2
+    assert (found[300]["host"], found[300]["path"], found[302]["host"]) == ("b.net", "/1", "")
+
+
 def test_url_models_learn_from_all_decided_urls(spark, monkeypatch):
     learned, scores = [], url_filter._scores
 
