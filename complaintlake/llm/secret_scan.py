@@ -23,8 +23,23 @@ WORD_TEXTS = 5
 FEATURES = ["length", "transitions", "digits", "capitals", "coverage", "path_rate", "word_rate"]
 
 
+def _places(pattern: str, group: int) -> Column:
+    """``array<struct<position, value>>`` of all matches in ``text``; the value is the ``group`` that ends each match."""
+    matches = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    steps = F.zip_with(F.split("text", pattern, -1), matches, lambda gap, match: F.struct((F.length(gap) + F.length(match)).alias("size"), F.regexp_extract(match, pattern, group).alias("value")))
+    start = F.struct(F.lit(1).alias("next"), F.expr("cast(array() AS array<struct<position: int, value: string>>)").alias("found"))
+
+    def placed(done: Column, step: Column) -> Column:
+        after = done["next"] + step["size"]
+        place = F.struct((after - F.length(step["value"])).alias("position"), step["value"].alias("value"))
+        return F.struct(after.alias("next"), F.array_append(done["found"], place).alias("found"))
+
+    # The text after the last match is a step without a value.
+    return F.filter(F.aggregate(steps, start, placed, lambda done: done["found"]), lambda place: place["value"].isNotNull())
+
+
 def candidates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", path_column: str = "source") -> DataFrame:
-    """``doc, path, value, position, before, after``: each text's distinct candidates, where they first stand.
+    """``doc, path, value, position, before, after``: each text's candidates, once for every place where they stand.
 
     A candidate is a long run of token characters with a digit, or any value
     assigned to a credential's name.  Null and empty texts have none; without
@@ -32,10 +47,8 @@ def candidates(documents: DataFrame, id_column: str = "doc_id", text_column: str
     """
     path = F.coalesce(F.col(path_column).cast("string"), F.lit("")) if path_column in documents.columns else F.lit("")
     rows = documents.select(F.col(id_column).alias("doc"), path.alias("path"), text_or_empty(text_column).alias("text"))
-    runs = F.filter(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0)), lambda value: value.rlike("[0-9]"))
-    values = F.array_distinct(F.concat(runs, F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(1))))
-    at = F.expr("instr(text, value)")
-    found = rows.withColumn("value", F.explode(values)).withColumn("position", at)
+    runs = F.filter(_places(TOKEN, 0), lambda place: place["value"].rlike("[0-9]"))
+    found = rows.withColumn("place", F.explode(F.array_distinct(F.concat(runs, _places(ASSIGNED, 1))))).select("*", "place.position", "place.value")
     before = F.substring("text", F.greatest(F.lit(1), F.col("position") - 40), F.least(F.lit(40), F.col("position") - 1))
     return found.select("doc", "path", "value", "position", before.alias("before"), F.substring("text", F.col("position") + F.length("value"), F.lit(40)).alias("after"))
 
@@ -65,7 +78,7 @@ def _features(documents: DataFrame, findings: DataFrame, labelled: DataFrame, te
 
 
 def find_secrets(spark: SparkSession, documents: DataFrame, reviewed: DataFrame | None = None, id_column: str = "doc_id", text_column: str = "text", path_column: str = "source") -> DataFrame:
-    """``id_column, value, position, probability, secret`` of every candidate.
+    """``id_column, value, position, probability, secret`` of every candidate at every place.
 
     ``reviewed`` has labelled findings ``path, value, before, label`` (1 for a
     secret).  Without it the findings whose label is certain by ``seed_label``
@@ -91,6 +104,7 @@ def find_secrets(spark: SparkSession, documents: DataFrame, reviewed: DataFrame
 def redact_secrets(spark: SparkSession, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", mark: str = "[secret]") -> DataFrame:
     """``documents`` with every secret in its text replaced by ``mark``; all rows and columns stay.
 
+    A value that is a secret at one place is replaced at all places of the text.
     Longer secrets are replaced first, so that none is left in part.  Null texts
     stay null, and ``n_chars``, if present, follows the new text.
     """

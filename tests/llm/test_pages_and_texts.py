@@ -77,3 +77,17 @@ def test_secrets_are_found_and_redacted(spark):
     assert all(clean[i] == "password=[secret]" for i in range(40))
     assert all(clean[i] == texts[i] for i in range(40, len(texts)))
     assert secret_scan.find_secrets(spark, rows.limit(0)).count() == 0
+
+
+def test_secrets_are_judged_at_every_place(spark):
+    key, other = "q7Rt2Lm9Xz4Kp1", "0001-2222-3333"
+    text = f"é🙂 {key}Longer, {key} and {other}; token={key}\n{other}"
+    rows = [(0, text, "src")] + [(i, f"password={hashlib.md5(str(i).encode()).hexdigest()}" if i % 2 else f"card 4000-1234-5678-{i:04d}", "src") for i in range(1, 80)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = [r for r in secret_scan.candidates(documents).collect() if r["doc"] == 0]
+    places = sorted((r["position"] - 1, r["value"]) for r in found)
+    last = text.rindex(key)
+    assert places == [(3, key + "Longer"), (text.index(key + " "), key), (text.index(other), other), (last, key), (text.rindex(other), other)]
+    assert {r["before"][-6:] for r in found if r["position"] == last + 1} == {"token="}
+    clean = secret_scan.redact_secrets(spark, documents).where("doc_id = 0").first()["text"]
+    assert key + " " not in clean and "token=[secret]" in clean and clean.count(other) == 2
