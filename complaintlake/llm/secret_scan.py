@@ -18,6 +18,7 @@ ASSIGNED = CREDENTIAL + r"([^\s\"'<>,;]{6,})"
 ISSUED = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk_live_[A-Za-z0-9]{16,}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35})$"
 # Numbers with separators, and values that stand in for a secret.
 HARMLESS = r"(?i)^([0-9+/_-]+|[a-z_/-]+|.*(example|changeme|placeholder|xxxx|1234567).*)$"
+# How many findings of each label the fit reads at most.
 LEARNED_FINDINGS = 20_000
 WORD_TEXTS = 5
 FEATURES = ["length", "transitions", "digits", "capitals", "coverage", "path_rate", "word_rate"]
@@ -82,14 +83,17 @@ def find_secrets(spark: SparkSession, documents: DataFrame, reviewed: DataFrame
 
     ``reviewed`` has labelled findings ``path, value, before, label`` (1 for a
     secret).  Without it the findings whose label is certain by ``seed_label``
-    teach the forest, which then judges the others too.  The fit reads at most
-    ``LEARNED_FINDINGS``.  If they are all of one kind there is nothing to learn,
+    teach the forest, which then judges the others too.  Repeats of a finding
+    teach once, and the fit reads at most ``LEARNED_FINDINGS`` of each label, so
+    copies cannot crowd out the rest.  If all are of one kind there is nothing to learn,
     and every candidate is reported but those that are certainly harmless.
     """
     word = F.lower(F.regexp_extract("before", r"([\p{L}_-]+)[^\p{L}]*$", 1)).alias("word")
     findings = stored(spark, candidates(documents, id_column, text_column, path_column).select("*", word, seed_label().alias("label")), "secret-candidates")
     labelled = findings if reviewed is None else reviewed.select("path", "value", "before", word, "label")
-    labelled = stored(spark, labelled.where("label IN (0, 1)").orderBy(F.xxhash64("value", "before"), "value").limit(LEARNED_FINDINGS), "secret-labels")
+    labelled = labelled.groupBy("value", "before", "word", "label").agg(F.min("path").alias("path"))
+    harmless, secret = (labelled.where(F.col("label") == kind).orderBy(F.xxhash64("value", "before"), "value").limit(LEARNED_FINDINGS) for kind in (0, 1))
+    labelled = stored(spark, harmless.unionByName(secret), "secret-labels")
     result = [F.col("doc").alias(id_column), "value", "position", "probability", (F.col("probability") >= 0.5).alias("secret")]
     if labelled.select("label").distinct().count() < 2:
         return findings.withColumn("probability", F.coalesce(F.col("label"), F.lit(1)).cast("double")).select(*result)

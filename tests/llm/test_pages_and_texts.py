@@ -91,3 +91,18 @@ def test_secrets_are_judged_at_every_place(spark):
     assert {r["before"][-6:] for r in found if r["position"] == last + 1} == {"token="}
     clean = secret_scan.redact_secrets(spark, documents).where("doc_id = 0").first()["text"]
     assert key + " " not in clean and "token=[secret]" in clean and clean.count(other) == 2
+
+
+def test_copies_do_not_crowd_out_labelled_secrets(spark, monkeypatch):
+    learned, features = [], secret_scan._features
+
+    def seen(documents, findings, labelled, text_column):
+        learned.extend(labelled.collect())
+        return features(documents, findings, labelled, text_column)
+
+    monkeypatch.setattr(secret_scan, "_features", seen)
+    monkeypatch.setattr(secret_scan, "LEARNED_FINDINGS", 10)
+    texts = [f"card 4000-1234-5678-{i % 12:04d} paid" for i in range(600)] + ["password=q7Rt2Lm9Xz4K", "password=w3Hn8Vb5Yc6D"]
+    secret_scan.find_secrets(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted(r["label"] for r in learned) == [0] * 10 + [1] * 2
+    assert len({r["value"] for r in learned}) == 12
