@@ -45,7 +45,10 @@ def _shard_links(least: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.Data
         units = np.frombuffer(row.units).reshape(len(nodes), -1)
         layers = np.split(np.frombuffer(row.links, np.int64).reshape(-1, len(row.links) // 8 // sum(row.sizes)), np.cumsum(row.sizes)[:-1])
         own, names = _units(queries.vector), queries.node.to_numpy(np.int64)
-        query, node = audited(Graph(units.astype(np.float32), layers), own.astype(np.float32), least - 1e-5)
+        by_name = np.argsort(nodes)
+        place = by_name[np.minimum(np.searchsorted(nodes, names, sorter=by_name), len(nodes) - 1)]
+        itself = np.where(nodes[place] == names, place, -1)
+        query, node = audited(Graph(units.astype(np.float32), layers), own.astype(np.float32), itself, least - 1e-5)
         exact = (np.einsum("nd,nd->n", own[query], units[node]) >= least) & (names[query] != nodes[node])
         query, node = query[exact], node[exact]
         top: dict[int, int] = {}

@@ -12,6 +12,8 @@ import numpy as np
 
 LINKS = 16
 BUILD_BEAM = 48
+# Pairs of different vectors that an audit must see to judge the recall.
+AUDITED_PAIRS = 200
 
 
 class Graph(NamedTuple):
@@ -150,13 +152,27 @@ def within(graph: Graph, queries: np.ndarray, least: float, beam: int) -> tuple[
     return tuple(np.concatenate(side) if found else np.zeros(0, np.int64) for side in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
 
 
-def audited(graph: Graph, queries: np.ndarray, least: float, beam: int = 32, recall: float = 0.99, audits: int = 1024) -> tuple[np.ndarray, np.ndarray]:
+def audited(graph: Graph, queries: np.ndarray, own: np.ndarray, least: float, beam: int = 32, recall: float = 0.99, audits: int = 1024) -> tuple[np.ndarray, np.ndarray]:
     """Like ``within``, with the beam doubled until enough pairs of audited queries are found.
 
-    The audit compares some queries, spread over all, with every node.
+    The audit compares queries in random order with every node, ``audits`` of
+    them at least, and goes on until ``AUDITED_PAIRS`` are seen.  ``own`` is each
+    query's own node, or -1; a match with itself proves nothing and is not
+    counted.  If all queries were compared, their pairs are the result.
     """
-    sample = np.unique(np.linspace(0, len(queries) - 1, min(audits, len(queries))).astype(int)) if len(queries) else np.zeros(0, int)
-    true = sum(int((queries[part] @ graph.vectors.T >= least).sum()) for part in np.array_split(sample, len(sample) // 256 + 1))
-    while beam < len(graph.vectors) and len(within(graph, queries[sample], least, beam)[0]) < recall * true:
+    order, pairs, done, true = np.random.default_rng(5).permutation(len(queries)), [(np.zeros(0, np.int64),) * 2], 0, 0
+    while done < len(queries) and (done < audits or true < AUDITED_PAIRS):
+        part = order[done : done + 256]
+        query, node = np.nonzero(queries[part] @ graph.vectors.T >= least)
+        pairs.append((part[query], node))
+        true += int((node != own[part[query]]).sum())
+        done += len(part)
+    if done == len(queries):
+        return tuple(np.concatenate(side) for side in zip(*pairs))
+    sample = order[:done]
+    while beam < len(graph.vectors):
+        query, node = within(graph, queries[sample], least, beam)
+        if (node != own[sample[query]]).sum() >= recall * true:
+            break
         beam *= 2
     return within(graph, queries, least, beam)

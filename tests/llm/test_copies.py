@@ -4,7 +4,7 @@ import re
 
 import numpy as np
 
-from complaintlake.llm import exact_copies, near_copies, near_vectors
+from complaintlake.llm import exact_copies, near_copies, near_vectors, neighbour_graph
 
 
 def _groups(nodes, linked):
@@ -67,3 +67,14 @@ def test_near_vectors(spark):
     result = near_vectors.near_vectors(spark, rows).collect()
     assert {r["vec_id"]: r["component_id"] for r in result} == expected
     assert {r["vec_id"]: r["n_links"] for r in result} == {i: int(close[i].sum()) - 1 if i < len(vectors) else 0 for i in expected}
+
+
+def test_rare_links_are_not_hidden_by_matches_with_itself():
+    vectors = np.random.default_rng(2).normal(size=(3000, 32)).astype(np.float32)
+    vectors[1] = vectors[0] + 0.01
+    order, graph = neighbour_graph.build(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    first, second = (int(np.flatnonzero(order == i)[0]) for i in (0, 1))
+    for layer in graph.layers:
+        layer[layer == second] = -1  # no walk can reach it
+    query, node = neighbour_graph.audited(graph, graph.vectors, np.arange(3000), 0.95)
+    assert {(q, n) for q, n in zip(query.tolist(), node.tolist()) if q != n} == {(first, second), (second, first)}
