@@ -14,6 +14,8 @@ LINKS = 16
 BUILD_BEAM = 48
 # Pairs of different vectors that an audit must see to judge the recall.
 AUDITED_PAIRS = 200
+# Comparing everything is faster than wider walks.
+WIDEST_BEAM = 256
 
 
 class Graph(NamedTuple):
@@ -175,4 +177,6 @@ def audited(graph: Graph, queries: np.ndarray, own: np.ndarray, least: float, be
         if (node != own[sample[query]]).sum() >= recall * true:
             break
         beam *= 2
+        if beam > WIDEST_BEAM:
+            return audited(graph, queries, own, least, audits=len(queries))
     return within(graph, queries, least, beam)

@@ -78,3 +78,13 @@ def test_rare_links_are_not_hidden_by_matches_with_itself():
         layer[layer == second] = -1  # no walk can reach it
     query, node = neighbour_graph.audited(graph, graph.vectors, np.arange(3000), 0.95)
     assert {(q, n) for q, n in zip(query.tolist(), node.tolist()) if q != n} == {(first, second), (second, first)}
+
+
+def test_links_that_no_walk_reaches_are_found():
+    base = np.random.default_rng(3).normal(size=(1500, 32)).astype(np.float32)
+    vectors = np.concatenate([base, base + 0.01])
+    order, graph = neighbour_graph.build(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    for layer in graph.layers:
+        layer[np.isin(layer, np.flatnonzero(order >= 2700))] = -1
+    query, node = neighbour_graph.audited(graph, graph.vectors, np.arange(3000), 0.95)
+    assert (query != node).sum() == 3000
