@@ -1,9 +1,10 @@
-"""The twelve warehouse reports, read from the star schema.
+"""The warehouse reports, read from the star schema.
 
 Doubles are rounded half away from zero to 2 places; a rate is
-sum(flag) / count * 100; averages skip nulls.  Every report aggregates the fact
-first and joins dimension attributes to the (much smaller) aggregate, and every
-limit and ranking has a unique tie-breaker so results are deterministic.
+sum(flag) / count * 100; averages skip nulls.  Product names are joined to the
+fact from their small dimension; the larger customer dimension is joined to
+aggregates where a report allows it.  Every limit and ranking has a unique
+tie-breaker so results are deterministic.
 """
 
 from __future__ import annotations
@@ -16,6 +17,33 @@ from complaintlake.operators.sequence import with_previous
 from complaintlake.operators.warehouse import Star
 
 
+# Subtotals over all 32 subsets of five dimensions; null stands for all values of a
+# dimension.  Complaints are first summed per customer at the finest level, so that
+# the cube multiplies those sums, not the complaints, and counts each customer once.
+SUMMARY_CUBE = """
+WITH finest AS (
+  SELECT date_format(complaint_date, 'yyyy-MM') AS year_month, product_name, channel_name, region_name, customer_segment, customer_id,
+         count(*) AS complaints, sum(escalation_flag) AS escalations, sum(sla_breach_flag) AS sla_breaches,
+         sum(resolution_time_days) AS days, count(resolution_time_days) AS timed
+  FROM fact_complaints
+  JOIN dim_product USING (product_id)
+  JOIN dim_channel USING (channel_id)
+  JOIN dim_geography USING (geography_id)
+  JOIN dim_customer USING (customer_id)
+  GROUP BY ALL
+), per_customer AS (
+  SELECT year_month, product_name, channel_name, region_name, customer_segment, sum(complaints) AS complaints,
+         sum(escalations) AS escalations, sum(sla_breaches) AS sla_breaches, sum(days) AS days, sum(timed) AS timed
+  FROM finest
+  GROUP BY customer_id, CUBE (year_month, product_name, channel_name, region_name, customer_segment)
+)
+SELECT year_month, product_name, channel_name, region_name, customer_segment, sum(complaints) AS complaints, count(*) AS customers,
+       sum(escalations) AS escalations, sum(sla_breaches) AS sla_breaches, try_divide(sum(days), sum(timed)) AS avg_resolution_days
+FROM per_customer
+GROUP BY year_month, product_name, channel_name, region_name, customer_segment
+"""
+
+
 def r2(c: Column | str) -> Column:
     return round_half_away(c, 2)
 

@@ -25,6 +25,9 @@ CUSTOMER_ATTRIBUTES = [
     "customer_segment", "customer_age", "account_tenure_months", "transaction_frequency", "monthly_spend",
 ]
 
+# The lowest value that a customer attribute may have in the published customer dimension.
+LOWEST_VALUES = {"customer_age": 18, "account_tenure_months": 0}
+
 TABLE_NAMES = ["dim_customer", "dim_product", "dim_channel", "dim_geography", "dim_date", "fact_complaints"]
 
 
@@ -49,6 +52,25 @@ def dim_customer(clean: DataFrame) -> DataFrame:
     return clean.groupBy("customer_id").agg(first.alias("_first")).select("customer_id", "_first.*")
 
 
+def quarantined_values(customers: DataFrame) -> DataFrame:
+    """``customer_id, column_name, value`` of each attribute below its lowest allowed value."""
+    low = [F.when(F.col(c) < lowest, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))) for c, lowest in LOWEST_VALUES.items()]
+    return customers.select("customer_id", F.inline(F.array_compact(F.array(*low))))
+
+
+def without_quarantined(customers: DataFrame) -> DataFrame:
+    """The customer dimension with null in place of each quarantined value; every customer stays."""
+    return customers.withColumns({c: F.when(F.col(c) >= lowest, F.col(c)) for c, lowest in LOWEST_VALUES.items()})
+
+
+def with_quarantined(customers: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """The customer dimension as delivered: quarantined values are put back in their places."""
+    back = [F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(f"_{c}") for c in LOWEST_VALUES]
+    values = quarantined.groupBy(F.col("customer_id").alias("_customer")).agg(*back)
+    joined = customers.join(values, customers["customer_id"].eqNullSafe(values["_customer"]), "left")
+    return joined.withColumns({c: F.coalesce(c, f"_{c}") for c in LOWEST_VALUES}).select(*customers.columns)
+
+
 def _numbered_dimension(clean: DataFrame, sources: list[str], names: list[str], id_col: str) -> DataFrame:
     """Distinct members of ``sources`` renamed to ``names``, ids 1..n by first appearance.
 

@@ -69,6 +69,8 @@ def satisfaction_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh of the clean table and the star schema; returns the load's fact rows.
 
+    Impossible customer ages and tenures are null in the written customer
+    dimension and kept in a quarantine table (``customer_value_quarantine``).
     When the constraint check rejects the load, the tables in use are not
     replaced and the rejection is logged with its violations; the rows returned
     are the rejected load's fact, so nothing is hidden.  A rerun on the same
@@ -77,6 +79,17 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.warehouse_run(spark, data_dir).read(spark, "fact_complaints")
 
 
+def customer_value_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer ages and tenures that the warehouse load set aside as impossible."""
+    return tables.warehouse_run(spark, data_dir).read(spark, "customer_quarantine")
+
+
+def warehouse_summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaint figures at every level of detail, by SQL over the load's named tables."""
+    tables.warehouse_run(spark, data_dir).create_views(spark)
+    return spark.sql(reports.SUMMARY_CUBE)
+
+
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.dim_customer(tables.clean(spark, data_dir))
 

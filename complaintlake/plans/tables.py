@@ -41,4 +41,5 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star(spark: SparkSession, data_dir: str) -> Star:
-    return warehouse_run(spark, data_dir).star(spark)
+    """The star with all values as delivered, which the reports and the constraint check read."""
+    return warehouse_run(spark, data_dir).delivered_star(spark)

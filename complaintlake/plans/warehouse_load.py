@@ -6,6 +6,9 @@ on those staged tables, and only a clean check publishes the run by writing
 load never replaces the tables in use and nothing is deleted.  The run id is a
 fingerprint of the input files and of ``LOAD_VERSION``, so a rerun on the same
 input finds its run, and only the pointer may change.
+
+Impossible customer ages and tenures don't block a load: the published customer
+dimension has null in their place, and ``customer_quarantine`` keeps them.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import json
 import logging
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +32,17 @@ from complaintlake.operators.warehouse import (
     build_star,
     constraint_violations,
     fact_complaints,
+    quarantined_values,
+    with_quarantined,
+    without_quarantined,
 )
 from complaintlake.sources.feed import load_feed
 
 # Raise this when cleaning or the star changes, so that stored tables are built anew.
-LOAD_VERSION = 2
+LOAD_VERSION = 3
+
+# Up to so many input files are looked up one by one; more are listed by a Spark job.
+FILES_ASKED_FOR = 64
 
 
 class ConstraintViolation(RuntimeError):
@@ -78,11 +87,14 @@ def read_markers(spark: SparkSession, folder: str) -> list[dict]:
 def input_fingerprint(spark: SparkSession, df: DataFrame, version: int = LOAD_VERSION) -> str:
     """A hash of the load's version and the input files' paths, sizes and modification times.
 
-    Spark lists the files, in parallel when there are many, and reads none of them.
+    No file is read.
     """
     total = None
     paths = [unquote(f) for f in df.inputFiles()]
-    if paths:
+    if len(paths) <= FILES_ASKED_FOR:
+        statuses = [(path, fs.getFileStatus(hpath)) for path in sorted(paths) for fs, hpath in [_hadoop_fs(spark, path)]]
+        total = [(path, status.getLen(), status.getModificationTime()) for path, status in statuses]
+    else:
         files = spark.read.format("binaryFile").load(paths)
         entry = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
         total = tuple(files.agg(F.count(F.lit(1)), F.sum(entry)).first())
@@ -105,8 +117,23 @@ class PublishedRun:
         return df
 
     def star(self, spark: SparkSession) -> Star:
+        """The six tables as published."""
         return Star(**{name: self.read(spark, name) for name in TABLE_NAMES})
 
+    def delivered_star(self, spark: SparkSession) -> Star:
+        """The six tables with the customers' values as delivered, quarantined ones included."""
+        customers = with_quarantined(self.read(spark, "dim_customer"), self.read(spark, "customer_quarantine"))
+        return replace(self.star(spark), dim_customer=customers)
+
+    def create_views(self, spark: SparkSession) -> None:
+        """Let SQL of this session name the six tables.
+
+        A load's files never change, so the views go on showing this load when
+        another one is published; call this again to move on to it.
+        """
+        for name in TABLE_NAMES:
+            self.read(spark, name).createOrReplaceTempView(name)
+
 
 def _latest_run_id(spark: SparkSession, root: str) -> str | None:
     """The run that the newest pointer names; a pointer is an empty file called ``<time>-<run id>``."""
@@ -150,7 +177,7 @@ def load_warehouse(spark: SparkSession, feed: DataFrame, root: str, strict: bool
         return _finish_rejected(PublishedRun(run_id, info["paths"], False, info["violations"]), strict)
 
     run_dir = f"{root}/runs/{run_id}-{uuid.uuid4().hex}"
-    names = ["quarantine", "current_complaints", "satisfaction_medians", "clean_complaints", *TABLE_NAMES]
+    names = ["quarantine", "current_complaints", "satisfaction_medians", "clean_complaints", "customer_quarantine", *TABLE_NAMES]
     paths = {name: f"{run_dir}/{name}" for name in names}
 
     loaded = load_feed(feed)
@@ -163,6 +190,8 @@ def load_warehouse(spark: SparkSession, feed: DataFrame, root: str, strict: bool
     clean = spark.read.parquet(paths["clean_complaints"])
 
     star = build_star(clean)
+    quarantined_values(star.dim_customer).write.parquet(paths["customer_quarantine"])
+    star = replace(star, dim_customer=without_quarantined(star.dim_customer))
     for name, table in star.tables().items():
         if name != "fact_complaints":
             table.write.parquet(paths[name])

@@ -1,9 +1,11 @@
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from complaintlake.operators.warehouse import Star, constraint_violations
-from complaintlake.plans import tables
+from complaintlake.plans import jobs, tables
 from complaintlake.plans.warehouse_load import latest_published, load_warehouse
 from complaintlake.session import new_run_dir
 from complaintlake.sources.feed import read_feed
@@ -48,7 +50,6 @@ def test_load_is_idempotent(spark, small_dir):
 
 
 def test_rejected_load_is_reported_and_not_published(spark):
-    import pytest
 
     from complaintlake.plans.warehouse_load import ConstraintViolation
 
@@ -58,12 +59,12 @@ def test_rejected_load_is_reported_and_not_published(spark):
     from tests.helpers import BASE
     from complaintlake.sources.schemas import FEED_SCHEMA
 
-    row = {**BASE, "complaint_date": t0.strftime("%Y-%m-%d %H:%M:%S"), "customer_age": 17}
+    row = {**BASE, "complaint_date": t0.strftime("%Y-%m-%d %H:%M:%S"), "customer_segment": None}
     values = [tuple(row.get(f.name) for f in FEED_SCHEMA.fields[:-2]) + (t0, 1)]
     spark.createDataFrame(values, FEED_SCHEMA).write.parquet(feed_dir)
     feed = spark.read.schema(FEED_SCHEMA).parquet(feed_dir)
     run = load_warehouse(spark, feed, root)
-    assert run.published is False and "age_at_least_18=1" in run.violations
+    assert run.published is False and "segment_not_null=1" in run.violations
     assert latest_published(spark, root) is None
     with pytest.raises(ConstraintViolation):
         load_warehouse(spark, feed, root, strict=True)
@@ -90,7 +91,6 @@ def test_latest_load_is_the_input_loaded_last(spark):
 
 
 def test_load_succeeds_after_interrupted_attempts(spark, monkeypatch):
-    import pytest
 
     from complaintlake.plans import warehouse_load
 
@@ -113,3 +113,43 @@ def test_fingerprint_follows_the_load_version(spark):
     feed = _made_up_feed(spark, "A")
     assert input_fingerprint(spark, feed) == input_fingerprint(spark, feed)
     assert input_fingerprint(spark, feed, version=1) != input_fingerprint(spark, feed, version=2)
+
+
+def test_impossible_customer_values_are_set_aside(spark):
+    root = new_run_dir(spark, "warehouse-quarantine-test")
+    young, adult = (load_warehouse(spark, _made_up_feed(spark, name, age), root) for name, age in (("A", 17), ("B", 18)))
+    assert young.published and adult.published
+    assert [tuple(r) for r in young.read(spark, "customer_quarantine").collect()] == [("C1", "customer_age", 17)]
+    assert adult.read(spark, "customer_quarantine").count() == 0
+    assert young.star(spark).dim_customer.first()["customer_age"] is None
+    assert young.delivered_star(spark).dim_customer.first()["customer_age"] == 17
+    assert young.delivered_star(spark).dim_customer.columns == adult.star(spark).dim_customer.columns
+
+
+def test_views_stay_with_one_load(spark):
+    root = new_run_dir(spark, "warehouse-views-test")
+    load_warehouse(spark, _made_up_feed(spark, "A"), root).create_views(spark)
+    shown = lambda: spark.sql("SELECT complaint_id, region_name, channel_name, product_name, customer_age, year FROM fact_complaints JOIN dim_geography USING (geography_id) JOIN dim_channel USING (channel_id) JOIN dim_product USING (product_id) JOIN dim_customer USING (customer_id) JOIN dim_date ON full_date = date(complaint_date)").collect()
+    later = load_warehouse(spark, _made_up_feed(spark, "B"), root)
+    assert [tuple(r) for r in shown()] == [("A", "West", "Mobile App", "Credit Card", 40, 2024)]
+    later.create_views(spark)
+    assert [r["complaint_id"] for r in shown()] == ["B"]
+
+
+def test_summary_cube(spark, small_dir):
+    """Every subtotal against a plain count over the clean complaints."""
+    from itertools import product
+
+    customers = {r["customer_id"]: r["customer_segment"] for r in jobs.dim_customer(spark, small_dir).collect()}
+    groups = {}
+    for r in jobs.clean_complaints(spark, small_dir).collect():
+        values = (f"{r['complaint_date']:%Y-%m}", r["product"], r["complaint_channel"], r["geography"], customers[r["customer_id"]])
+        for kept in product((True, False), repeat=5):
+            groups.setdefault(tuple(v if keep else None for v, keep in zip(values, kept)), []).append(r)
+    found = {tuple(r)[:5]: tuple(r)[5:] for r in jobs.warehouse_summary_cube(spark, small_dir).collect()}
+    assert found.keys() == groups.keys()
+    for key, rows in groups.items():
+        days = [r["resolution_time_days"] for r in rows if r["resolution_time_days"] is not None]
+        own = (len(rows), len({r["customer_id"] for r in rows}), sum(r["escalation_flag"] for r in rows), sum(r["sla_breach_flag"] for r in rows))
+        assert found[key][:4] == own
+        assert found[key][4] == (pytest.approx(sum(days) / len(days)) if days else None)
