@@ -33,7 +33,7 @@ from complaintlake.session import new_run_dir
 from complaintlake.sources import csv_exports as csv_source
 from complaintlake.sources.csv_files import read_exported_csv, write_complaints_csv
 from complaintlake.sources.feed import read_csv_exports, read_feed, read_selections, read_stop_words
-from complaintlake.streaming import backlog_stream, feed_merge, intake_stream
+from complaintlake.streaming import backlog_stream, feed_merge, intake_stream, severity_stream
 
 # --- feed and cleaning -------------------------------------------------------
 
@@ -534,6 +534,14 @@ def open_complaint_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog_stream.backlog_counts(spark, f"{run}/target")
 
 
+def severity_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each delivery batch, the complaints whose severity is new or has changed."""
+    run = new_run_dir(spark, "severity_changes")
+    for _ in feed_merge.deliver_in_order(spark, read_feed(spark, data_dir), f"{run}/landing"):
+        severity_stream.start_severity_stream(spark, f"{run}/landing", f"{run}/target", f"{run}/checkpoint").awaitTermination()
+    return severity_stream.committed_changes(spark, f"{run}/target")
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dashboard panel for the lowest-numbered saved selection, as (section, item, metric, value, text)."""
     return dashboard.dashboard_refresh(spark, tables.clean(spark, data_dir), read_selections(spark, data_dir),
