@@ -17,6 +17,7 @@ from complaintlake.operators import (
     cleaning,
     customers,
     escalation,
+    escalation_risk,
     explore,
     insights,
     metrics,
@@ -415,6 +416,11 @@ def escalation_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def escalation_risk_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open complaints that aren't escalated yet, with their risk and its main reason."""
+    return escalation_risk.escalation_risk_queue(tables.clean(spark, data_dir))
+
+
 # --- ingest and audits ---------------------------------------------------------------
 
 
