@@ -24,6 +24,7 @@ from complaintlake.operators import (
     quality,
     reports,
     segmentation,
+    selection_panels,
     statistics,
     text,
     warehouse,
@@ -221,6 +222,11 @@ def daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.daily_spikes(tables.clean(spark, data_dir))
 
 
+def selection_dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart panels of every saved selection, in long form."""
+    return selection_panels.selection_panels(tables.clean(spark, data_dir), read_selections(spark, data_dir), read_stop_words(spark, data_dir))
+
+
 # --- insights ------------------------------------------------------------------
 
 
