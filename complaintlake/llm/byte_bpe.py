@@ -24,10 +24,10 @@ from complaintlake.llm.tables import documents as documents_table, tokenizer_fil
 
 # The split pattern of byte-level vocabularies: contractions, words, numbers, signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Remembered words and pieces of a worker: at most about 100 MB of Python objects each.
-# Long ones seldom come again.
-REMEMBERED_PIECES = 500_000
-LONGEST_REMEMBERED = 9
+# Texts that a worker remembers in each of its two tables, at most some 70 MB of
+# Python objects each.  Long ones seldom come again.
+REMEMBERED_TEXTS = 400_000
+LONGEST_REMEMBERED = 10
 # Rows handed back to Spark at a time.
 ROWS_PER_BATCH = 256
 
@@ -81,6 +81,9 @@ def tokenizer_json(path: str) -> str:
     return (Tokenizer.from_file(path) if path.endswith(".json") else tokenizer_from_ranks(read_ranks(path))).to_str()
 
 
+# Signs that end words; each is a piece of its own there.
+SIGNS = tuple(".,;:!?")
+
 # A space inside a longer run of white space, where a text can't simply be cut.
 CROWDED = re.compile(r" (?=\s)(?<=\s )").search
 
@@ -95,14 +98,14 @@ class Remembered(dict):
     def __missing__(self, text: str) -> bytes:
         ids = self.find(text)
         if len(text) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_PIECES:
+            if len(self) >= REMEMBERED_TEXTS:
                 self.clear()
             self[text] = ids
         return ids
 
 
 class PieceEncoder:
-    """Encodes texts to ids as little-endian unsigned 32-bit integers, and back.
+    """Encodes texts to ids as little-endian unsigned 32-bit integers.
 
     No piece reaches over a space that has other signs beside it, so a text is
     first cut at its spaces, and whole words with their signs are remembered too.
@@ -114,16 +117,23 @@ class PieceEncoder:
         self.shown = dict(enumerate(byte_characters()))
         self.split = regex.compile(PATTERN).findall
         self.pieces = Remembered(self._merge)
-        self.words = Remembered(lambda word: self._by_piece(" " + word))
-        of = {char: byte for byte, char in self.shown.items()}
-        size = tokenizer.get_vocab_size(with_added_tokens=True)
-        tokens = (tokenizer.id_to_token(i) or "" for i in range(size))
-        self.token_bytes = [bytes(of[c] for c in t) if all(c in of for c in t) else t.encode() for t in tokens]
-        self.token_lengths = np.array([len(t) for t in self.token_bytes], dtype=np.int64)
+        self.words = Remembered(self._word)
 
     def _merge(self, piece: str) -> bytes:
         mapped = piece.encode().decode("latin-1").translate(self.shown)
-        return b"".join(token.id.to_bytes(4, "little") for token in self.model.tokenize(mapped))
+        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(mapped)])
+
+    def _word(self, word: str) -> bytes:
+        """The ids of a word and the space before it; letters alone, or with one sign after them, need no search for pieces."""
+        if word.isalpha():
+            return self._merge(" " + word)
+        if word[-1:] in SIGNS and word[:-1].isalpha():
+            return self.words[word[:-1]] + self.pieces[word[-1]]
+        first, *others = self.split(" " + word)
+        if not others:
+            return self._merge(first)
+        start = self.words[first[1:]] if len(first) > 1 else self.pieces[first]
+        return start + b"".join(map(self.pieces.__getitem__, others))
 
     def _by_piece(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, self.split(text)))
@@ -134,6 +144,24 @@ class PieceEncoder:
         first, *words = text.split(" ")
         return self._by_piece(first) + b"".join(map(self.words.__getitem__, words))
 
+
+class TokenBytes:
+    """The bytes of all tokens of a vocabulary in one array."""
+
+    def __init__(self, definition: str):
+        tokenizer = Tokenizer.from_str(definition)
+        of = {char: byte for byte, char in enumerate(byte_characters())}
+        tokens = (tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size(with_added_tokens=True)))
+        values = [bytes(of[c] for c in t) if all(c in of for c in t) else t.encode() for t in tokens]
+        self.values = np.frombuffer(b"".join(values), dtype=np.uint8)
+        self.lengths = np.array(list(map(len, values)), dtype=np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        lengths = self.lengths[ids]
+        before = np.cumsum(lengths) - lengths
+        return self.values[np.repeat(self.starts[ids] - before, lengths) + np.arange(lengths.sum())].tobytes()
+
     def offsets(self, text: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First character and the one after the last of each token.
 
@@ -141,11 +169,8 @@ class PieceEncoder:
         """
         raw = np.frombuffer(text.encode(), dtype=np.uint8)
         character = np.cumsum((raw & 0xC0) != 0x80) - 1
-        ends = np.cumsum(self.token_lengths[ids])
-        return character[ends - self.token_lengths[ids]], character[ends - 1] + 1
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, ids))
+        ends = np.cumsum(self.lengths[ids])
+        return character[ends - self.lengths[ids]], character[ends - 1] + 1
 
 
 @functools.lru_cache(maxsize=2)
@@ -161,6 +186,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, id_column: str =
     a text are ordinary text.  Repeated rows stay; other columns are not read.
     """
     definition = tokenizer_json(tokenizer_path)
+    table = TokenBytes(definition) if offsets else None
     rows = documents.select(F.col(id_column), text_or_empty(text_column).alias("__text"))
     schema = f"`{id_column}` {documents.schema[id_column].dataType.simpleString()}, ids array<int>"
     schema += ", starts array<int>, ends array<int>" if offsets else ""
@@ -174,7 +200,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, id_column: str =
                 ids = [np.frombuffer(pieces.encode(text), dtype="<i4") for text in texts]
                 columns = [ids]
                 if offsets:
-                    columns += map(list, zip(*(pieces.offsets(text, own) for text, own in zip(texts, ids))))
+                    columns += map(list, zip(*(table.offsets(text, own) for text, own in zip(texts, ids))))
                 yield pa.RecordBatch.from_arrays([part.column(0), *map(_lists, columns)], names=[id_column, "ids", "starts", "ends"][: 1 + len(columns)])
 
     return rows.mapInArrow(run, schema)
@@ -192,13 +218,12 @@ def decode_ids(tokens: DataFrame, tokenizer_path: str, ids_column: str = "ids")
     are read as text; see ``decoded_text``.  An id outside the vocabulary fails
     the job, because its bytes are unknown.
     """
-    definition = tokenizer_json(tokenizer_path)
+    table = TokenBytes(tokenizer_json(tokenizer_path))
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = encoder(definition)
         for ids in batches:
-            yield pa.array([None if own is None else pieces.decode(own) for own in (x.as_py() for x in ids)], pa.binary())
+            yield pa.array([table.decode(own.values.to_numpy()) if own.is_valid else None for own in ids], pa.binary())
 
     return tokens.withColumn("decoded", decoded(F.col(ids_column)))
 

@@ -36,11 +36,14 @@ def pack_words(ids: np.ndarray) -> np.ndarray:
     """Simple-8b words of unsigned 64-bit ids below 2^60; each word takes as many of the next ids as fit."""
     size = len(ids)
     choice = np.full(size, 15, dtype=np.int64)
-    places = np.arange(size)
+    # The widest of the next 1, 2, 3, 4, ... ids; each window is covered by two of the shorter ones before it.
+    widest = np.concatenate([np.frexp(ids.astype(np.float64))[1].astype(np.uint8), np.zeros(240, dtype=np.uint8)])
+    covered = 1
     for selector in range(14, -1, -1):
-        wide = np.where(ids >> np.uint64(WIDTHS[selector]) != 0, places, size + 240)
-        reach = np.minimum.accumulate(wide[::-1])[::-1] - places
-        fits = reach >= COUNTS[selector]
+        more = int(COUNTS[selector]) - covered
+        widest = np.maximum(widest[: len(widest) - more], widest[more:])
+        covered += more
+        fits = widest[:size] <= WIDTHS[selector]
         if not fits.any():
             break
         choice[fits] = selector
