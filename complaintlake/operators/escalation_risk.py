@@ -87,7 +87,7 @@ def fit_risk_model(closed: DataFrame, numeric: list[str] = INTAKE_FEATURES, cate
 
     scaled = ElementwiseProduct(scalingVec=Vectors.dense(factors), inputCol="flags", outputCol="levels").transform(vectors)
     features = VectorAssembler(inputCols=[*(f"z_{c}" for c in numeric), "levels"], outputCol="features").transform(scaled)
-    solver = LogisticRegression(weightCol="w", regParam=1 / totals["rows"], standardization=False, maxIter=1000, tol=1e-12)
+    solver = LogisticRegression(weightCol="w", regParam=1 / totals["rows"], standardization=False, maxIter=1000, tol=1e-10)
     fitted = solver.fit(features.select("features", "label", "w"))
     rows.unpersist()
     weights = fitted.coefficients.toArray()
