@@ -24,10 +24,10 @@ from complaintlake.llm.tables import documents as documents_table, tokenizer_fil
 
 # The split pattern of byte-level vocabularies: contractions, words, numbers, signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Texts that a worker remembers in each of its two tables, at most some 70 MB of
+# Texts that a worker remembers in each of its two tables, at most some 100 MB of
 # Python objects each.  Long ones seldom come again.
-REMEMBERED_TEXTS = 400_000
-LONGEST_REMEMBERED = 10
+REMEMBERED_TEXTS = 500_000
+LONGEST_REMEMBERED = 11
 # Rows handed back to Spark at a time.
 ROWS_PER_BATCH = 256
 
@@ -89,16 +89,22 @@ CROWDED = re.compile(r" (?=\s)(?<=\s )").search
 
 
 class Remembered(dict):
-    """The ids of texts met before; the others are computed by ``find``."""
+    """The ids of texts met before; the others are computed by ``find``.
+
+    A full table becomes the older one, which is asked before ``find``, so texts
+    that come again and again are not forgotten.
+    """
 
     def __init__(self, find: Callable[[str], bytes]):
         super().__init__()
         self.find = find
+        self.older = {}
 
     def __missing__(self, text: str) -> bytes:
-        ids = self.find(text)
+        ids = self.older.get(text) or self.find(text)
         if len(text) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_TEXTS:
+            if len(self) >= REMEMBERED_TEXTS // 2:
+                self.older = dict(self)
                 self.clear()
             self[text] = ids
         return ids
