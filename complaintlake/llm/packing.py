@@ -125,13 +125,13 @@ def plan_sequences(lengths: dict[int, int], capacity: int = CAPACITY) -> list[tu
 
     The uses of all patterns of the fractional solution are rounded down to whole
     sequences, and the pieces left over go where they fit best, first into the
-    room of those sequences.  Rounding loses a little for each pattern, so where
-    best fit alone needs fewer sequences, its plan is taken.
+    room of those sequences.  Rounding can lose a little for each pattern; only
+    where best fit alone needs fewer sequences is its plan taken.
     """
     counts = np.zeros(capacity + 1, dtype=np.int64)
     for length, n in lengths.items():
         counts[length] += n
-    plain, left = _best_fit(counts, capacity), counts.copy()
+    left = counts.copy()
     whole: Counter[Pattern] = Counter()
     uses = fractional_patterns(counts, capacity) if lengths else {}
     for pattern, amount in sorted(uses.items(), key=lambda use: (-use[1], use[0])):
@@ -141,8 +141,8 @@ def plan_sequences(lengths: dict[int, int], capacity: int = CAPACITY) -> list[tu
             whole[pattern] = times
             for k, n in pattern:
                 left[k] -= times * n
-    rounded = _best_fit(left, capacity, whole)
-    return sorted(min(plain, rounded, key=Counter.total).items())
+    rounded, plain = _best_fit(left, capacity, whole), _best_fit(counts, capacity)
+    return sorted(min(rounded, plain, key=Counter.total).items())
 
 
 def _best_fit(counts: np.ndarray, capacity: int, begun: Counter[Pattern] = Counter()) -> Counter[Pattern]:
@@ -180,8 +180,10 @@ def pack(spark: SparkSession, pieces: DataFrame, length_column: str, order: list
     ``pieces`` should be a stored table, since it is read twice; ``order`` names
     the columns that tell pieces apart.  Pieces of one length are numbered in
     many windows, so a length that most pieces share is no bottleneck.  A null
-    length, or one outside 1 to ``capacity``, gets no place (nulls).
+    length, or one outside 1 to ``capacity``, gets no place (nulls).  Columns of
+    these two names in the input are replaced.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     fits = F.col(length_column).between(1, capacity)
     histogram = {int(r[0]): r[1] for r in pieces.where(fits).groupBy(length_column).count().collect()}
     first, times, bins, places, sequence, taken = [], [], [], [], 0, Counter()

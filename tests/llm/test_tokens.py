@@ -78,6 +78,13 @@ def test_packing_plan_is_near_the_volume():
     assert sum(n for _, n in plan) <= 1.01 * sum(k * n for k, n in lengths.items()) / 1024 + 1
 
 
+def test_packing_replaces_columns_of_its_names(spark):
+    rows = spark.createDataFrame([(1, 1000, 7, 7), (2, 24, 7, 7), (3, None, 7, 7), (4, 5000, 7, 7)], "id long, length int, sequence_id int, offset int")
+    found = packing.pack(spark, rows, "length", ["id"])
+    assert found.columns == ["id", "length", "sequence_id", "offset"]
+    assert {tuple(r) for r in found.collect()} == {(1, 1000, 0, 24), (2, 24, 0, 0), (3, None, None, None), (4, 5000, None, None)}
+
+
 def test_packing_combines_short_pieces_exactly():
     assert packing.plan_sequences({412: 600, 306: 1200}) == [(((306, 2), (412, 1)), 600)]
     # No exact fit exists here: 1,020 of 1,024 tokens is the most that a sequence can hold.
