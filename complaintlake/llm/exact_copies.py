@@ -68,11 +68,14 @@ def mark_copies(spark: SparkSession, digested: DataFrame, id_column: str = "doc_
     alone = tested.where("NOT __maybe").select(*rows.columns, F.col(id_column).alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
     shared = tested.where("__maybe").select(*rows.columns)
     groups = shared.groupBy("text_sha256").agg(F.min(id_column).alias("keep_id"), F.count("*").alias("group_size"))
-    turn = F.row_number().over(Window.partitionBy("text_sha256", id_column).orderBy(id_column))
-    # The join is left to adaptive execution, which splits a text that very many rows share.
-    grouped = shared.withColumn("__turn", turn).join(groups, "text_sha256")
-    kept = F.col(id_column).eqNullSafe(F.col("keep_id")) & (F.col("__turn") == 1)
-    return alone.unionByName(grouped.withColumn("kept", kept).drop("__turn"))
+    groups = stored(spark, groups, "repeated-groups")
+    # Both sides of this join are plain reads, so adaptive execution can split a text that very many rows share.
+    grouped = shared.join(groups, "text_sha256")
+    # Only rows with the id that stays can be repeated with it; they are numbered, all others are dropped copies.
+    first = F.col(id_column).eqNullSafe(F.col("keep_id"))
+    turn = F.row_number().over(Window.partitionBy("text_sha256").orderBy(id_column))
+    candidates = grouped.where(first).withColumn("__turn", turn).withColumn("kept", F.col("__turn") == 1).drop("__turn")
+    return alone.unionByName(candidates).unionByName(grouped.where(~first).withColumn("kept", F.lit(False)))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
