@@ -1,11 +1,11 @@
-"""Where complaint work builds up: open caseload per team, what drives spikes, and months restated after their close."""
+"""Where complaint work builds up: open caseload per team, what drives spikes, and months restated after their close; and how long complaints stay open."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from complaintlake.functions.numeric import round_half_away
+from complaintlake.functions.numeric import elapsed_seconds, round_half_away
 from complaintlake.operators.cleaning import resolution_sla
 from complaintlake.operators.explore import daily_spikes
 from complaintlake.sources.feed import parse_timestamp, with_parsed_timestamps
@@ -109,3 +109,24 @@ def monthly_restatement(feed: DataFrame, clean: DataFrame) -> DataFrame:
     views = ("at_close", "now")
     counts = [F.coalesce(f"{m}_{v}", F.lit(0)).cast("long").alias(f"{m}_{v}") for m in ("complaints", "open", "sla_breaches") for v in views]
     return both.select("year_month", *counts, *(f"avg_resolution_days_{v}" for v in views))
+
+
+def time_to_resolution(feed: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per product and team, the share of complaints still open after so many whole days (Kaplan-Meier).
+
+    A complaint in progress counts as open up to the newest delivery, and then
+    leaves the count without having been resolved.  Complaints that ended at an
+    unknown time, or before they were made, are left out.
+    """
+    as_of = feed.agg(F.max("received_at").alias("as_of"), F.lit(True).alias("known"))
+    known = F.col("resolution_date").isNotNull() | F.col("resolution_status").eqNullSafe(IN_PROGRESS)
+    rows = clean.withColumn("known", known).join(F.broadcast(as_of), "known").withColumn("end", F.coalesce("resolution_date", "as_of"))
+    days = F.floor(elapsed_seconds("complaint_date", "end") / 86400).cast("int")
+    lasted = rows.where("end >= complaint_date").groupBy("product", "agent_team", days.alias("days_open")).agg(
+        F.count(F.lit(1)).alias("n"), F.count("resolution_date").alias("resolved")
+    )
+    group = Window.partitionBy("product", "agent_team")
+    at_risk = F.sum("n").over(group.orderBy(F.desc("days_open")))
+    curve = lasted.withColumn("at_risk", at_risk).where("resolved > 0")
+    share = F.product(1 - F.col("resolved") / F.col("at_risk")).over(group.orderBy("days_open"))
+    return curve.select("product", "agent_team", "days_open", "at_risk", "resolved", share.alias("share_open"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from complaintlake.operators import (
+    active_customers,
     cleaning,
     customers,
     escalation,
@@ -30,10 +31,12 @@ from complaintlake.operators import (
     warehouse,
     workload,
 )
+from complaintlake.operators import intake_history as history
 from complaintlake.plans import dashboard, tables
-from complaintlake.session import new_run_dir
+from complaintlake.plans.exports import replace_export
+from complaintlake.session import new_run_dir, shared_dir
 from complaintlake.sources import csv_exports as csv_source
-from complaintlake.sources.csv_files import read_exported_csv, write_complaints_csv
+from complaintlake.sources.csv_files import read_exported_csv
 from complaintlake.sources.feed import read_csv_exports, read_feed, read_selections, read_stop_words
 from complaintlake.streaming import backlog_stream, feed_merge, intake_stream, severity_stream
 
@@ -495,6 +498,24 @@ def team_daily_caseload(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.team_daily_caseload(tables.clean(spark, data_dir))
 
 
+def time_to_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and team, the share of complaints still open after so many days."""
+    return workload.time_to_resolution(read_feed(spark, data_dir), tables.clean(spark, data_dir))
+
+
+def intake_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of each complaint's customer when it came in."""
+    run = tables.warehouse_run(spark, data_dir)
+    return history.intake_history(run.read(spark, "clean_complaints"), run.read(spark, "current_complaints"))
+
+
+def active_complainants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many customers complained in the last 7, 30 and 90 days, per day and product, from stored summaries."""
+    path = new_run_dir(spark, "customer_summaries")
+    active_customers.customer_summaries(tables.clean(spark, data_dir)).write.parquet(path)
+    return active_customers.active_customers(spark.read.parquet(path), [7, 30, 90])
+
+
 def spike_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.spike_drivers(tables.clean(spark, data_dir))
 
@@ -504,10 +525,9 @@ def monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table as headed CSV files in a folder of their own, read back from them."""
+    """The clean table as headed CSV files that replace the previous export, read back from them."""
     clean = tables.clean(spark, data_dir)
-    path = new_run_dir(spark, "clean_csv_export")
-    write_complaints_csv(clean, path)
+    path = replace_export(spark, clean, f"{shared_dir(spark).rstrip('/')}/clean_csv_export")
     return read_exported_csv(spark, path, clean.schema)
 
 

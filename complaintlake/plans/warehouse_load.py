@@ -135,8 +135,8 @@ class PublishedRun:
             self.read(spark, name).createOrReplaceTempView(name)
 
 
-def _latest_run_id(spark: SparkSession, root: str) -> str | None:
-    """The run that the newest pointer names; a pointer is an empty file called ``<time>-<run id>``."""
+def latest_name(spark: SparkSession, root: str) -> str | None:
+    """What the newest pointer under ``root`` names; a pointer is an empty file called ``<time>-<name>-<unique>``."""
     if not path_exists(spark, f"{root}/latest"):
         return None
     fs, hpath = _hadoop_fs(spark, f"{root}/latest")
@@ -144,16 +144,20 @@ def _latest_run_id(spark: SparkSession, root: str) -> str | None:
     return max(names).split("-")[1] if names else None
 
 
-def _point_to(spark: SparkSession, root: str, run: PublishedRun) -> PublishedRun:
-    """Make ``run`` the latest published one."""
-    if _latest_run_id(spark, root) != run.run_id:
-        write_text(spark, f"{root}/latest/{time.time_ns():020d}-{run.run_id}-{uuid.uuid4().hex}", "")
+def point_to(spark: SparkSession, root: str, name: str) -> None:
+    """Make ``name`` (without hyphens) the latest one under ``root``."""
+    if latest_name(spark, root) != name:
+        write_text(spark, f"{root}/latest/{time.time_ns():020d}-{name}-{uuid.uuid4().hex}", "")
+
+
+def _publish(spark: SparkSession, root: str, run: PublishedRun) -> PublishedRun:
+    point_to(spark, root, run.run_id)
     return run
 
 
 def latest_published(spark: SparkSession, root: str) -> PublishedRun | None:
     """The published run of the input that was loaded last."""
-    run_id = _latest_run_id(spark, root)
+    run_id = latest_name(spark, root)
     if run_id is None:
         return None
     return PublishedRun(run_id, json.loads(read_text(spark, f"{root}/published/{run_id}"))["paths"])
@@ -170,7 +174,7 @@ def load_warehouse(spark: SparkSession, feed: DataFrame, root: str, strict: bool
     run_id = input_fingerprint(spark, feed)
     marker = f"{root}/published/{run_id}"
     if path_exists(spark, marker):
-        return _point_to(spark, root, PublishedRun(run_id, json.loads(read_text(spark, marker))["paths"]))
+        return _publish(spark, root, PublishedRun(run_id, json.loads(read_text(spark, marker))["paths"]))
     rejected = f"{root}/rejected/{run_id}"
     if path_exists(spark, rejected):
         info = json.loads(read_text(spark, rejected))
@@ -214,7 +218,7 @@ def load_warehouse(spark: SparkSession, feed: DataFrame, root: str, strict: bool
         return _finish_rejected(PublishedRun(run_id, paths, False, detail), strict)
     if not _create_marker(spark, marker, {"run_id": run_id, "paths": paths}):
         staged = PublishedRun(run_id, json.loads(read_text(spark, marker))["paths"])
-    return _point_to(spark, root, staged)
+    return _publish(spark, root, staged)
 
 
 def _create_marker(spark: SparkSession, path: str, info: dict) -> bool:

@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from complaintlake.operators import active_customers
 from complaintlake.operators.cleaning import clean_complaints
 from complaintlake.plans import jobs
+from complaintlake.plans.exports import current_export, replace_export
 from complaintlake.session import new_run_dir
 from complaintlake.sources.csv_files import read_exported_csv, write_complaints_csv
 from complaintlake.sources.feed import load_feed, read_feed
@@ -137,3 +139,80 @@ def test_csv_export_keeps_awkward_texts(spark):
     write_complaints_csv(frame, path)
     got = {r["complaint_id"]: r["complaint_text"] for r in read_exported_csv(spark, path, frame.schema).collect()}
     assert got == {f"X{i}": text for i, text in enumerate(texts)}
+
+
+def test_time_to_resolution(spark, folder, clean):
+    as_of = max(r["received_at"] for r in read_feed(spark, folder).select("received_at").collect())
+    groups = defaultdict(list)
+    for row in clean:
+        if row["resolution_date"] or row["resolution_status"] == "In Progress":
+            lasted = (row["resolution_date"] or as_of) - row["complaint_date"]
+            if lasted >= dt.timedelta():
+                groups[row["product"], row["agent_team"]].append((lasted.days, bool(row["resolution_date"])))
+    want = {}
+    for group, rows in groups.items():
+        share = 1.0
+        for day in sorted({days for days, resolved in rows if resolved}):
+            at_risk, resolved = sum(days >= day for days, _ in rows), sum(row == (day, True) for row in rows)
+            share *= 1 - resolved / at_risk
+            want[*group, day] = (at_risk, resolved, pytest.approx(share))
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in jobs.time_to_resolution(spark, folder).collect()}
+    assert got == want and got
+
+
+def test_intake_history(spark, folder, clean):
+    scores = {r["complaint_id"]: r["satisfaction_score"] for r in jobs.current_complaints(spark, folder).collect()}
+    got = {r["complaint_id"]: r for r in jobs.intake_history(spark, folder).collect()}
+    assert len(got) == len(clean)
+    for rows in _by_customer(clean).values():
+        for row in rows[-60:]:
+            now = row["complaint_date"]
+            prior = [r for r in rows if r["complaint_date"] < now]
+            resolved = [r for r in prior if r["resolution_date"] and r["resolution_date"] <= now]
+            still = [r for r in prior if (r["resolution_date"] and r["resolution_date"] > now) or (not r["resolution_date"] and r["resolution_status"] == "In Progress")]
+            days = [r["resolution_time_days"] for r in resolved if r["resolution_time_days"] is not None]
+            rated = [(r["resolution_date"], r["complaint_id"]) for r in resolved if scores[r["complaint_id"]] is not None]
+            own = got[row["complaint_id"]]
+            assert tuple(own)[1:7] == (row["customer_id"], now, len(prior), len(still), len(resolved), sum(r["escalation_flag"] for r in resolved))
+            assert own["prior_avg_resolution_days"] == (pytest.approx(sum(days) / len(days)) if days else None)
+            assert own["last_score"] == (scores[max(rated)[1]] if rated else None)
+
+
+def test_active_complainants_within_the_allowed_error(spark, folder, clean):
+    seen = defaultdict(set)
+    for row in clean:
+        for product in (row["product"], None):
+            seen[row["complaint_date"].date(), product].add(row["customer_id"])
+    first, last = min(day for day, _ in seen), max(day for day, _ in seen)
+    rows = jobs.active_complainants(spark, folder).collect()
+    assert len(rows) == len({(r["day"], r["product"]) for r in rows}) == ((last - first).days + 1) * len({p for _, p in seen})
+    for days in (7, 30, 90):
+        close = 0
+        for row in rows:
+            exact = len(set().union(*(seen.get((row["day"] - n * DAY, row["product"]), ()) for n in range(days))))
+            error = abs(row[f"customers_{days}d"] - exact)
+            assert error <= max(2, 0.2 * exact)
+            close += error <= max(1, 0.05 * exact)
+        assert close >= 0.95 * len(rows)
+
+
+def test_any_period_is_answered_from_the_summaries(spark):
+    start = dt.datetime(2024, 1, 1, 12)
+    rows = [{"complaint_id": f"X{i}", "customer_id": f"C{i}", "complaint_date": start + i * DAY} for i in range(0, 400, 2)]
+    summaries = active_customers.customer_summaries(raw_rows(spark, rows)).cache()
+    found = {r["day"]: r for r in active_customers.active_customers(summaries.where("product IS NULL"), [1, 300]).collect()}
+    assert len(found) == 399
+    assert (found[dt.date(2024, 1, 2)]["customers_1d"], found[dt.date(2024, 1, 3)]["customers_1d"]) == (0, 1)
+    assert found[start.date() + 350 * DAY]["customers_300d"] == pytest.approx(150, rel=0.05)
+    between = active_customers.customers_between(summaries, dt.date(2024, 1, 2), dt.date(2024, 1, 11)).collect()
+    assert {r["product"]: r["customers"] for r in between} == {None: 5, "Credit Card": 5}
+    assert active_customers.customer_summaries(raw_rows(spark, [])).count() == 0
+
+
+def test_a_new_csv_export_replaces_the_one_before(spark):
+    root = new_run_dir(spark, "csv-replace-test")
+    assert current_export(spark, root) is None
+    for number in (3, 2):
+        frame = raw_rows(spark, [{"complaint_id": f"X{i}"} for i in range(number)])
+        assert replace_export(spark, frame, root) == current_export(spark, root)
+        assert read_exported_csv(spark, current_export(spark, root), frame.schema).count() == number
