@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -17,26 +19,57 @@ ASSIGNED = CREDENTIAL + r"([^\s\"'<>,;]{6,})"
 # Formats that issuers give to their keys.
 ISSUED = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk_live_[A-Za-z0-9]{16,}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35})$"
 # Numbers with separators, and values that stand in for a secret.
-HARMLESS = r"(?i)^([0-9+/_-]+|[a-z_/-]+|.*(example|changeme|placeholder|xxxx|1234567).*)$"
+HARMLESS = r"(?i)^([0-9+/_-]+|.*(example|changeme|placeholder|xxxx|1234567).*)$"
+# Words joined by separators: harmless in running text, but also what many passwords look like.
+WORDS = r"(?i)^[a-z_/-]+$"
+# So many matches of a text are placed together.
+BLOCK = 128
+# Characters read on each side of a finding, and in each piece of text that they are read from.
+CONTEXT, PIECE = 40, 1000
 # How many findings of each label the fit reads at most.
 LEARNED_FINDINGS = 20_000
 WORD_TEXTS = 5
 FEATURES = ["length", "transitions", "digits", "capitals", "coverage", "path_rate", "word_rate"]
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once a row, also where ``use`` reads it for every element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _places(pattern: str, group: int) -> Column:
-    """``array<struct<position, value>>`` of all matches in ``text``; the value is the ``group`` that ends each match."""
+    """``array<struct<position, value>>`` of all matches in ``text``; the value is the ``group`` that ends each match.
+
+    A position is the sum of all lengths before it.  ``aggregate`` copies what it
+    gathers at every step, so lengths are summed by blocks of matches first.
+    """
     matches = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-    steps = F.zip_with(F.split("text", pattern, -1), matches, lambda gap, match: F.struct((F.length(gap) + F.length(match)).alias("size"), F.regexp_extract(match, pattern, group).alias("value")))
-    start = F.struct(F.lit(1).alias("next"), F.expr("cast(array() AS array<struct<position: int, value: string>>)").alias("found"))
+    # The text after the last match is a step without a value.
+    steps = F.zip_with(F.split("text", pattern, -1), matches, lambda gap, match: F.struct((F.length(gap) + F.coalesce(F.length(match), F.lit(0))).alias("size"), F.regexp_extract(match, pattern, group).alias("value")))
+    empty = F.expr("cast(array() AS array<struct<position: int, value: string>>)")
 
     def placed(done: Column, step: Column) -> Column:
         after = done["next"] + step["size"]
         place = F.struct((after - F.length(step["value"])).alias("position"), step["value"].alias("value"))
         return F.struct(after.alias("next"), F.array_append(done["found"], place).alias("found"))
 
-    # The text after the last match is a step without a value.
-    return F.filter(F.aggregate(steps, start, placed, lambda done: done["found"]), lambda place: place["value"].isNotNull())
+    def placed_block(block: Column, start: Column) -> Column:
+        return F.aggregate(block, F.struct(start.alias("next"), empty.alias("found")), placed, lambda done: done["found"])
+
+    def placed_blocks(blocks: Column) -> Column:
+        sizes = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, step: total + step["size"]))
+        starts = F.aggregate(sizes, F.array(F.lit(1)), lambda starts, size: F.array_append(starts, F.element_at(starts, -1) + size))
+        return F.flatten(F.array_compact(F.zip_with(blocks, starts, placed_block)))
+
+    blocks = _once(steps, lambda steps: F.transform(F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / BLOCK).cast("int")), lambda i: F.slice(steps, i * BLOCK + 1, BLOCK)))
+    return F.filter(_once(blocks, placed_blocks), lambda place: place["value"].isNotNull())
+
+
+def _excerpt(pieces: Column, start: Column, length: Column | int) -> Column:
+    """``length`` characters from ``start`` (0 for the first), read from the two pieces that can hold them."""
+    piece = F.floor(start / PIECE).cast("int")
+    both = F.concat(F.coalesce(F.get(pieces, piece), F.lit("")), F.coalesce(F.get(pieces, piece + 1), F.lit("")))
+    return F.substring(both, start - piece * PIECE + 1, F.lit(length) if isinstance(length, int) else length)
 
 
 def candidates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", path_column: str = "source") -> DataFrame:
@@ -49,15 +82,28 @@ def candidates(documents: DataFrame, id_column: str = "doc_id", text_column: str
     path = F.coalesce(F.col(path_column).cast("string"), F.lit("")) if path_column in documents.columns else F.lit("")
     rows = documents.select(F.col(id_column).alias("doc"), path.alias("path"), text_or_empty(text_column).alias("text"))
     runs = F.filter(_places(TOKEN, 0), lambda place: place["value"].rlike("[0-9]"))
-    found = rows.withColumn("place", F.explode(F.array_distinct(F.concat(runs, _places(ASSIGNED, 1))))).select("*", "place.position", "place.value")
-    before = F.substring("text", F.greatest(F.lit(1), F.col("position") - 40), F.least(F.lit(40), F.col("position") - 1))
-    return found.select("doc", "path", "value", "position", before.alias("before"), F.substring("text", F.col("position") + F.length("value"), F.lit(40)).alias("after"))
+    places = F.sort_array(F.concat(runs, _places(ASSIGNED, 1)))
+    places = _once(places, lambda found: F.filter(found, lambda place, i: ~F.get(found, i - 1).eqNullSafe(place)))
+
+    def with_context(pieces: Column, place: Column) -> Column:
+        first = place["position"] - 1
+        before = _excerpt(pieces, F.greatest(F.lit(0), first - CONTEXT), F.least(F.lit(CONTEXT), first))
+        after = _excerpt(pieces, first + F.length(place["value"]), CONTEXT)
+        return F.struct(place["value"].alias("value"), place["position"].alias("position"), before.alias("before"), after.alias("after"))
+
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE}}}+"), F.lit(0))
+    found = _once(pieces, lambda pieces: F.transform(places, lambda place: with_context(pieces, place)))
+    return rows.select("doc", "path", F.inline(found))
 
 
 def seed_label(value: str | Column = "value", before: str | Column = "before") -> Column:
-    """1 for a finding whose format or assignment proves a secret, 0 for plain numbers, words and placeholders, else null."""
+    """1 for a finding whose format or assignment proves a secret, 0 for plain numbers, words and placeholders, else null.
+
+    Words assigned to a credential's name may be a password or not, so they have no label.
+    """
     value, before = (F.col(c) if isinstance(c, str) else c for c in (value, before))
-    return F.when(value.rlike(HARMLESS), 0).when(value.rlike(ISSUED) | before.rlike(CREDENTIAL + "$"), 1)
+    assigned, words = before.rlike(CREDENTIAL + "$"), value.rlike(WORDS)
+    return F.when(value.rlike(HARMLESS) | (words & ~assigned), 0).when(value.rlike(ISSUED) | (assigned & ~words), 1)
 
 
 def _features(documents: DataFrame, findings: DataFrame, labelled: DataFrame, text_column: str) -> DataFrame:
@@ -86,7 +132,9 @@ def find_secrets(spark: SparkSession, documents: DataFrame, reviewed: DataFrame
     teach the forest, which then judges the others too.  Repeats of a finding
     teach once, and the fit reads at most ``LEARNED_FINDINGS`` of each label, so
     copies cannot crowd out the rest.  If all are of one kind there is nothing to learn,
-    and every candidate is reported but those that are certainly harmless.
+    and every candidate is reported but those that are certainly harmless.  A
+    value in an issuer's format is always a secret, whatever the forest says,
+    unless it is a placeholder.
     """
     word = F.lower(F.regexp_extract("before", r"([\p{L}_-]+)[^\p{L}]*$", 1)).alias("word")
     findings = stored(spark, candidates(documents, id_column, text_column, path_column).select("*", word, seed_label().alias("label")), "secret-candidates")
@@ -94,7 +142,8 @@ def find_secrets(spark: SparkSession, documents: DataFrame, reviewed: DataFrame
     labelled = labelled.groupBy("value", "before", "word", "label").agg(F.min("path").alias("path"))
     harmless, secret = (labelled.where(F.col("label") == kind).orderBy(F.xxhash64("value", "before"), "value").limit(LEARNED_FINDINGS) for kind in (0, 1))
     labelled = stored(spark, harmless.unionByName(secret), "secret-labels")
-    result = [F.col("doc").alias(id_column), "value", "position", "probability", (F.col("probability") >= 0.5).alias("secret")]
+    certain = F.col("value").rlike(ISSUED) & ~F.col("value").rlike(HARMLESS)
+    result = [F.col("doc").alias(id_column), "value", "position", "probability", ((F.col("probability") >= 0.5) | certain).alias("secret")]
     if labelled.select("label").distinct().count() < 2:
         return findings.withColumn("probability", F.coalesce(F.col("label"), F.lit(1)).cast("double")).select(*result)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")

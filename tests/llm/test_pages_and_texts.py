@@ -106,3 +106,32 @@ def test_copies_do_not_crowd_out_labelled_secrets(spark, monkeypatch):
     secret_scan.find_secrets(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert sorted(r["label"] for r in learned) == [0] * 10 + [1] * 2
     assert len({r["value"] for r in learned}) == 12
+
+
+def test_every_place_in_a_very_long_text(spark):
+    # Made-up numbers, more than fit one array of places.
+    values = [f"4000-1234-{i:06d}" for i in range(20_000)]
+    text = "é " + " ".join(values)
+    found = sorted(secret_scan.candidates(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect(), key=lambda r: r["position"])
+    assert [(r["position"], r["value"]) for r in found] == [(3 + i * 17, value) for i, value in enumerate(values)]
+    for row in found:
+        start, end = row["position"] - 1, row["position"] - 1 + len(row["value"])
+        assert (row["before"], row["after"]) == (text[max(0, start - 40):start], text[end:end + 40])
+
+
+def test_labels_prove_only_what_is_certain(spark):
+    # Made-up values: words may be a password, but only after a credential's name.
+    issued = "ghp_" + "a1B2" * 9
+    cases = [("CorrectHorseBattery", "password=", None), ("CorrectHorseBattery", "see ", 0), ("q7Rt2Lm9", "password=", 1), ("q7Rt2Lm9", "see ", None),
+             ("changeme99", "password=", 0), ("4000-1234-5678", "card ", 0), (issued, "see ", 1)]
+    rows = spark.createDataFrame([(i, *case[:2]) for i, case in enumerate(cases)], "i int, value string, before string")
+    assert [r["label"] for r in rows.withColumn("label", secret_scan.seed_label()).orderBy("i").collect()] == [case[2] for case in cases]
+
+
+def test_issued_keys_stay_secrets_whatever_the_forest_says(spark):
+    # Made-up reviewed findings that teach the forest the opposite of what the key's format says.
+    issued = "ghp_" + "a1B2" * 9
+    reviewed = [("", issued[:-2] + f"{i:02d}", "see ", 0) for i in range(30)] + [("", f"{i:012d}", "id ", 1) for i in range(30)]
+    reviewed = spark.createDataFrame(reviewed, "path string, value string, before string, label int")
+    found = secret_scan.find_secrets(spark, spark.createDataFrame([(1, f"see {issued} now")], "doc_id long, text string"), reviewed).collect()
+    assert [(r["value"], r["secret"], r["probability"] < 0.5) for r in found] == [(issued, True, True)]
