@@ -88,6 +88,17 @@ def repeat_flag(df: DataFrame, days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
     return with_prev.withColumn("repeat_complaint_flag", flag).drop("_prev_complaint_date")
 
 
+def with_repeat_flags(current: DataFrame) -> DataFrame:
+    """``current`` (one row per complaint) with ``repeat_complaint_flag``, found on three columns and joined by complaint.
+
+    Complaints that were just reduced to their latest delivery already lie by
+    ``complaint_id``, so whole rows, texts included, aren't shuffled by customer too.
+    """
+    flags = repeat_flag(current.select("complaint_id", "customer_id", "complaint_date")).select("complaint_id", "repeat_complaint_flag")
+    joined = current.join(flags, "complaint_id", "left")
+    return joined.withColumn("repeat_complaint_flag", F.coalesce("repeat_complaint_flag", F.lit(0)))
+
+
 def severity(df: DataFrame) -> DataFrame:
     """First match wins: CRITICAL, HIGH, MEDIUM, else LOW."""
     esc = F.col("escalation_flag") == 1
@@ -103,14 +114,16 @@ def severity(df: DataFrame) -> DataFrame:
 def clean_complaints(current: DataFrame, medians: DataFrame | None = None) -> DataFrame:
     """The clean complaint table: current complaints plus the four derived columns.
 
-    ``medians`` may hold the stored ``satisfaction_medians`` of ``current``.
+    ``medians`` may hold the stored ``satisfaction_medians`` of ``current``.  When
+    ``current`` comes from ``with_repeat_flags``, its flags are taken as they are,
+    and no complaint is shuffled.
     """
     out = (
         current.transform(normalize_categories)
         .transform(fill_narrative)
         .transform(impute_satisfaction, medians)
         .transform(resolution_sla)
-        .transform(repeat_flag)
-        .transform(severity)
     )
-    return out.select(*CLEAN_COLUMNS)
+    if "repeat_complaint_flag" not in out.columns:
+        out = repeat_flag(out)
+    return severity(out).select(*CLEAN_COLUMNS)

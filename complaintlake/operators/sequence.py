@@ -33,7 +33,8 @@ def with_previous(
     of a key gets nulls.  ``time_col`` must be a non-null timestamp and
     (``time_col``, ``tiebreak``) unique within a key.
     """
-    fields = list(dict.fromkeys([time_col, tiebreak] + carry))
+    # The latest time of a bucket is the same for tied rows, so the tiebreak travels only with other values.
+    fields = [time_col] if set(carry) == {time_col} else list(dict.fromkeys([time_col, tiebreak] + carry))
     row = F.struct(*[F.col(c) for c in fields])
     keyed = df.withColumn("_bucket", F.floor(epoch_seconds(time_col) / F.lit(bucket_seconds)))
     inner = Window.partitionBy(key, "_bucket").orderBy(time_col, tiebreak)

@@ -24,7 +24,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complaintlake.operators.cleaning import clean_complaints, satisfaction_medians
+from complaintlake.operators.cleaning import clean_complaints, satisfaction_medians, with_repeat_flags
 from complaintlake.operators.warehouse import (
     FACT_COLUMNS,
     TABLE_NAMES,
@@ -37,13 +37,17 @@ from complaintlake.operators.warehouse import (
     without_quarantined,
 )
 from complaintlake.sources.feed import load_feed
+from complaintlake.sources.schemas import RAW_COLUMNS
 
 # Raise this when cleaning or the star changes, so that stored tables are built anew.
-LOAD_VERSION = 3
+LOAD_VERSION = 4
 
 # Up to so many input files are looked up one by one; more are listed by a Spark job.
 FILES_ASKED_FOR = 64
 
+# A task writes up to so many months of the fact side by side; only beyond that it sorts its rows by month.
+OPEN_MONTHS = 120
+
 
 class ConstraintViolation(RuntimeError):
     """The staged star schema broke a constraint; the published tables were left in place."""
@@ -114,6 +118,8 @@ class PublishedRun:
         df = spark.read.parquet(self.paths[name])
         if name == "fact_complaints":
             return df.select(*FACT_COLUMNS)
+        if name == "current_complaints":
+            return df.select(*RAW_COLUMNS)
         return df
 
     def star(self, spark: SparkSession) -> Star:
@@ -163,6 +169,21 @@ def latest_published(spark: SparkSession, root: str) -> PublishedRun | None:
     return PublishedRun(run_id, json.loads(read_text(spark, f"{root}/published/{run_id}"))["paths"])
 
 
+def write_by_month(spark: SparkSession, fact: DataFrame, path: str) -> None:
+    """Write the fact in a folder per complaint month, without moving or sorting its rows.
+
+    Each task adds one file to every month that it has rows of.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, OPEN_MONTHS)
+    try:
+        by_month = fact.withColumn("complaint_month", F.date_format("complaint_date", "yyyy-MM"))
+        by_month.write.partitionBy("complaint_month").parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def load_warehouse(spark: SparkSession, feed: DataFrame, root: str, strict: bool = False) -> PublishedRun:
     """Run the full refresh for ``feed`` into ``root``.
 
@@ -186,7 +207,7 @@ def load_warehouse(spark: SparkSession, feed: DataFrame, root: str, strict: bool
 
     loaded = load_feed(feed)
     loaded.quarantine.write.parquet(paths["quarantine"])
-    loaded.current.write.parquet(paths["current_complaints"])
+    with_repeat_flags(loaded.current).write.parquet(paths["current_complaints"])
     current = spark.read.parquet(paths["current_complaints"])
     satisfaction_medians(current).write.parquet(paths["satisfaction_medians"])
     medians = spark.read.parquet(paths["satisfaction_medians"])
@@ -194,17 +215,16 @@ def load_warehouse(spark: SparkSession, feed: DataFrame, root: str, strict: bool
     clean = spark.read.parquet(paths["clean_complaints"])
 
     star = build_star(clean)
-    quarantined_values(star.dim_customer).write.parquet(paths["customer_quarantine"])
-    star = replace(star, dim_customer=without_quarantined(star.dim_customer))
+    star.dim_customer.write.parquet(f"{run_dir}/delivered_customers")
+    customers = spark.read.parquet(f"{run_dir}/delivered_customers")
+    quarantined_values(customers).write.parquet(paths["customer_quarantine"])
+    star = replace(star, dim_customer=without_quarantined(customers))
     for name, table in star.tables().items():
         if name != "fact_complaints":
             table.write.parquet(paths[name])
     stored = {name: spark.read.parquet(paths[name]) for name in ["dim_product", "dim_channel", "dim_geography"]}
     fact = fact_complaints(clean, stored["dim_product"], stored["dim_channel"], stored["dim_geography"])
-    by_month = fact.withColumn("complaint_month", F.date_format("complaint_date", "yyyy-MM"))
-    # Few files a month, and large months still split over several tasks.
-    by_month = by_month.hint("rebalance", F.col("complaint_month"))
-    by_month.write.partitionBy("complaint_month").parquet(paths["fact_complaints"])
+    write_by_month(spark, fact, paths["fact_complaints"])
 
     staged = PublishedRun(run_id, paths)
     check_path = f"{run_dir}/constraint_check"

@@ -177,3 +177,21 @@ def test_elapsed_seconds_across_daylight_saving_change(spark):
         assert df.select(elapsed_seconds("a", "b")).first()[0] == 2 * 86400
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_clean_table_from_flagged_complaints_moves_no_row(spark, tmp_path):
+    """Stored repeat flags give the same clean table, without a shuffle of whole complaints by customer."""
+    from complaintlake.operators.cleaning import satisfaction_medians, with_repeat_flags
+    from complaintlake.sources.schemas import RAW_COLUMNS
+
+    start = dt.datetime(2024, 1, 1, 9)
+    rows = [{"complaint_id": f"r{i}", "customer_id": f"C{i % 3}", "complaint_date": start + dt.timedelta(days=31 * i)} for i in range(9)]
+    rows.append({"complaint_id": "r9", "customer_id": "C0", "complaint_date": start})
+    raw = raw_rows(spark, rows)
+    with_repeat_flags(raw).write.parquet(f"{tmp_path}/flagged")
+    satisfaction_medians(raw).write.parquet(f"{tmp_path}/medians")
+    flagged, medians = spark.read.parquet(f"{tmp_path}/flagged"), spark.read.parquet(f"{tmp_path}/medians")
+    clean = clean_complaints(flagged, medians)
+    assert "hashpartitioning" not in clean._jdf.queryExecution().executedPlan().toString()
+    assert sorted(clean.collect()) == sorted(clean_complaints(raw.select(*RAW_COLUMNS)).collect())
+    assert {r["complaint_id"] for r in clean.where("repeat_complaint_flag = 1").collect()} == {"r9"}
