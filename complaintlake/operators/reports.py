@@ -18,28 +18,51 @@ from complaintlake.operators.warehouse import Star
 
 
 # Subtotals over all 32 subsets of five dimensions; null stands for all values of a
-# dimension.  Complaints are first summed per customer at the finest level, so that
-# the cube multiplies those sums, not the complaints, and counts each customer once.
+# dimension.  Complaints are summed at the finest level, and the cube multiplies only
+# those sums.  Distinct customers don't add up: each customer's few combinations are
+# gathered once, and their distinct parts are counted where they lie, so that neither
+# complaints nor customers are shuffled once per subset.
 SUMMARY_CUBE = """
-WITH finest AS (
+WITH named AS (
   SELECT date_format(complaint_date, 'yyyy-MM') AS year_month, product_name, channel_name, region_name, customer_segment, customer_id,
-         count(*) AS complaints, sum(escalation_flag) AS escalations, sum(sla_breach_flag) AS sla_breaches,
-         sum(resolution_time_days) AS days, count(resolution_time_days) AS timed
+         escalation_flag, sla_breach_flag, resolution_time_days
   FROM fact_complaints
   JOIN dim_product USING (product_id)
   JOIN dim_channel USING (channel_id)
   JOIN dim_geography USING (geography_id)
   JOIN dim_customer USING (customer_id)
-  GROUP BY ALL
+), finest AS (
+  SELECT year_month, product_name, channel_name, region_name, customer_segment, count(*) AS complaints, sum(escalation_flag) AS escalations,
+         sum(sla_breach_flag) AS sla_breaches, sum(resolution_time_days) AS days, count(resolution_time_days) AS timed
+  FROM named
+  GROUP BY year_month, product_name, channel_name, region_name, customer_segment
 ), per_customer AS (
-  SELECT year_month, product_name, channel_name, region_name, customer_segment, sum(complaints) AS complaints,
+  SELECT customer_segment, collect_set(struct(year_month AS m, product_name AS p, channel_name AS c, region_name AS r)) AS seen
+  FROM named
+  GROUP BY customer_id, customer_segment
+), subsets AS (
+  SELECT customer_segment, subset, explode(array_distinct(transform(seen, s -> struct(
+           if(subset & 1 > 0, s.m, NULL) AS year_month, if(subset & 2 > 0, s.p, NULL) AS product_name,
+           if(subset & 4 > 0, s.c, NULL) AS channel_name, if(subset & 8 > 0, s.r, NULL) AS region_name)))) AS part
+  FROM per_customer LATERAL VIEW explode(sequence(0, 15)) AS subset
+), counted AS (
+  SELECT subset, part.year_month, part.product_name, part.channel_name, part.region_name, customer_segment, count(*) AS customers
+  FROM subsets
+  GROUP BY subset, part.year_month, part.product_name, part.channel_name, part.region_name, customer_segment
+), figures AS (
+  SELECT year_month, product_name, channel_name, region_name, customer_segment, sum(complaints) AS complaints, 0 AS customers,
          sum(escalations) AS escalations, sum(sla_breaches) AS sla_breaches, sum(days) AS days, sum(timed) AS timed
   FROM finest
-  GROUP BY customer_id, CUBE (year_month, product_name, channel_name, region_name, customer_segment)
+  GROUP BY CUBE (year_month, product_name, channel_name, region_name, customer_segment)
+  HAVING complaints > 0
+  UNION ALL
+  SELECT year_month, product_name, channel_name, region_name, customer_segment, 0, sum(customers), 0, 0, NULL, 0
+  FROM counted
+  GROUP BY subset, year_month, product_name, channel_name, region_name, ROLLUP (customer_segment)
 )
-SELECT year_month, product_name, channel_name, region_name, customer_segment, sum(complaints) AS complaints, count(*) AS customers,
+SELECT year_month, product_name, channel_name, region_name, customer_segment, sum(complaints) AS complaints, sum(customers) AS customers,
        sum(escalations) AS escalations, sum(sla_breaches) AS sla_breaches, try_divide(sum(days), sum(timed)) AS avg_resolution_days
-FROM per_customer
+FROM figures
 GROUP BY year_month, product_name, channel_name, region_name, customer_segment
 """
 

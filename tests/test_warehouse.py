@@ -153,3 +153,10 @@ def test_summary_cube(spark, small_dir):
         own = (len(rows), len({r["customer_id"] for r in rows}), sum(r["escalation_flag"] for r in rows), sum(r["sla_breach_flag"] for r in rows))
         assert found[key][:4] == own
         assert found[key][4] == (pytest.approx(sum(days) / len(days)) if days else None)
+
+
+def test_summary_cube_multiplies_sums_only(spark, small_dir):
+    """No complaint or customer row is copied for each of the cube's 32 subsets before it is counted."""
+    plan = jobs.warehouse_summary_cube(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line and "spark_grouping_id" in line]
+    assert grouped and not any("customer_id" in line for line in grouped)
