@@ -95,7 +95,8 @@ def with_repeat_flags(current: DataFrame) -> DataFrame:
     ``complaint_id``, so whole rows, texts included, aren't shuffled by customer too.
     """
     flags = repeat_flag(current.select("complaint_id", "customer_id", "complaint_date")).select("complaint_id", "repeat_complaint_flag")
-    joined = current.join(flags, "complaint_id", "left")
+    # One flag per complaint: too many to send to every task, whatever their plan expects.
+    joined = current.join(flags.hint("merge"), "complaint_id", "left")
     return joined.withColumn("repeat_complaint_flag", F.coalesce("repeat_complaint_flag", F.lit(0)))
 
 
