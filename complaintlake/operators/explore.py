@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from complaintlake.functions.numeric import pct, round_half_away
 from complaintlake.operators.cleaning import SEVERITY_LEVELS
+from complaintlake.operators.selection_counts import distinct_customers, exact_medians
+from complaintlake.session import shared_dir
 
 
 def r2(c: Column | str) -> Column:
@@ -122,7 +124,8 @@ def selections_by_day(clean: DataFrame, selections: DataFrame) -> DataFrame:
     span = F.struct(F.col("start_date").alias("first"), F.coalesce("end_date", "start_date").alias("last"), "selection_id")
     wanted = wanted.groupBy(*SELECTABLE).agg(F.collect_list(span).alias("_spans"))
     on_day = F.filter("_spans", lambda s: F.col("_day").between(s["first"], s["last"]))
-    return days.join(wanted, list(SELECTABLE)).select("_day", *SELECTABLE, F.transform(on_day, lambda s: s["selection_id"]).alias("_selections"))
+    # Few rows with long lists look small when compressed; they aren't sent to every task either.
+    return days.join(wanted.hint("merge"), list(SELECTABLE)).select("_day", *SELECTABLE, F.transform(on_day, lambda s: s["selection_id"]).alias("_selections"))
 
 
 def matched_rows(clean: DataFrame, selections: DataFrame) -> DataFrame:
@@ -139,28 +142,45 @@ def selection_matches(clean: DataFrame, selections: DataFrame) -> DataFrame:
     return matched_rows(rows, selections).select("selection_id", "complaint_id")
 
 
-SELECTION_KPI_NAMES = {
-    "count": "complaints",
-    "customers": "customers",
-    "escalation": "escalation_pct",
-    "avg_res": "avg_resolution_days",
-    "median_res": "median_resolution_days",
-    "breach": "sla_breach_pct",
-    "score": "avg_satisfaction",
-    "repeat": "repeat_pct",
-}
+def _numbered_selections(kinds: DataFrame, selections: DataFrame) -> DataFrame:
+    """``selection_id``, its ``first`` and ``last`` day as numbers and the numbers of the ``kinds`` of complaint that it selects."""
+    listed = [F.array_contains(values, F.col(c)) for c, values in SELECTABLE.items()]
+    wanted = selections.join(F.broadcast(kinds), listed[0] & listed[1] & listed[2] & listed[3])
+    days = [F.unix_date("start_date").alias("first"), F.unix_date(F.coalesce("end_date", "start_date")).alias("last")]
+    return wanted.groupBy("selection_id", *days).agg(F.collect_list("kind").alias("kinds"))
 
 
 def selection_kpis(clean: DataFrame, selections: DataFrame) -> DataFrame:
-    """Headline KPIs per saved selection; a selection with no match reports 0 and 0.0."""
-    matched = matched_rows(clean, selections)
-    kpis = matched.groupBy("selection_id").agg(*_headline_aggregates(SELECTION_KPI_NAMES))
-    out = selections.select("selection_id").join(kpis, "selection_id", "left")
-    counts = ["complaints", "customers"]
+    """Headline KPIs per saved selection; a selection with no match reports 0 and 0.0.
+
+    Complaints are summed per day and kind before selections are matched with
+    them; distinct customers and medians, which have no such sums, are found by
+    ``selection_counts``.
+    """
+    shared_dir(clean.sparkSession)
+    rows = clean.withColumn("complaint_date", F.to_date("complaint_date"))
+    kinds = clean.select(*SELECTABLE).distinct().dropna()
+    kinds = kinds.withColumn("kind", F.row_number().over(Window.orderBy(*SELECTABLE))).checkpoint()
+    numbered = _numbered_selections(kinds, selections).checkpoint()
+    complaints = rows.join(F.broadcast(kinds), list(SELECTABLE)).withColumn("day", F.unix_date("complaint_date"))
+    customers = distinct_customers(complaints.select("customer_id", "day", "kind"), numbered, kinds.count())
+    medians = exact_medians(complaints.select(F.col("resolution_time_days").alias("value"), "day", "kind"), numbered, kinds.count())
+
+    means = {"escalation_pct": "escalation_flag", "avg_resolution_days": "resolution_time_days", "sla_breach_pct": "sla_breach_flag",
+             "avg_satisfaction": "satisfaction_score", "repeat_pct": "repeat_complaint_flag"}
+    sums = [F.sum(c).alias(f"sum_{c}") for c in means.values()] + [F.count(c).alias(f"n_{c}") for c in means.values()]
+    cells = rows.groupBy("complaint_date", *SELECTABLE).agg(F.count(F.lit(1)).alias("complaints"), *sums)
+    mean = {name: F.try_divide(F.sum(f"sum_{c}"), F.sum(f"n_{c}")) * (100 if name.endswith("_pct") else 1) for name, c in means.items()}
+    totals = matched_rows(cells, selections).groupBy("selection_id").agg(F.sum("complaints").alias("complaints"), *(r2(m).alias(name) for name, m in mean.items()))
+
+    out = selections.select("selection_id")
+    for figures in (totals, customers, medians.select("selection_id", r2("median").alias("median_resolution_days"))):
+        out = out.join(figures, "selection_id", "left")
+    rates = ["escalation_pct", "avg_resolution_days", "median_resolution_days", "sla_breach_pct", "avg_satisfaction", "repeat_pct"]
     return out.select(
         "selection_id",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
-        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in SELECTION_KPI_NAMES.values() if c not in counts],
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("complaints", "customers")],
+        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in rates],
     )
 
 
