@@ -77,13 +77,14 @@ def with_parsed_timestamps(feed: DataFrame, columns: list[str] | None = None) ->
 def latest_versions(rows: DataFrame, key: str = "complaint_id", order: list[Column] | None = None) -> DataFrame:
     """Keep one row per ``key``: the greatest ``received_at`` (or the given order, descending first).
 
-    Written as a rank-1 filter so Spark plans a per-partition group limit
-    before the shuffle; complaint ids carry few versions, so the key is not
-    skewed.
+    The rows are first brought together by ``key`` and then sorted.  Otherwise
+    Spark would also sort each scanned file's rows to drop old versions early;
+    there are few of those, and whole rows of a large file don't fit in memory.
+    Complaint ids carry few versions, so the key is not skewed.
     """
     ordering = order if order is not None else [F.col("received_at").desc()]
     w = Window.partitionBy(key).orderBy(*ordering)
-    return rows.withColumn("_version_rank", F.row_number().over(w)).filter("_version_rank = 1").drop("_version_rank")
+    return rows.repartition(key).withColumn("_version_rank", F.row_number().over(w)).filter("_version_rank = 1").drop("_version_rank")
 
 
 @dataclass
@@ -127,15 +128,12 @@ class FeedLoad:
 def load_feed(feed: DataFrame) -> FeedLoad:
     """Parse a delivered feed and derive the current complaints and the quarantine.
 
-    Only ``complaint_date`` is parsed before the shuffle that picks each
-    complaint's latest delivery; the other timestamps are parsed afterwards,
-    on the winning rows only.
+    Timestamps are parsed before the shuffle that picks each complaint's latest
+    delivery, since they take less room than their texts.
     """
-    parsed = with_parsed_timestamps(feed, ["complaint_date"])
+    parsed = with_parsed_timestamps(feed)
     valid = parsed.filter(F.col("quarantine_reason").isNull())
-    winners = latest_versions(valid)
-    current = winners.withColumns({c: parse_timestamp(c) for c in TIMESTAMP_COLUMNS if c != "complaint_date"})
-    current = current.select(*RAW_COLUMNS)
+    current = latest_versions(valid).select(*RAW_COLUMNS)
     quarantine = parsed.filter(F.col("quarantine_reason").isNotNull()).select(
         "complaint_id", "batch_id", "received_at",
         F.col("complaint_date_text").alias("complaint_date"), "quarantine_reason",

@@ -25,3 +25,11 @@ def test_customer_window_is_split_by_time_bucket(spark, small_dir):
     plan = _plan(clean_complaints(load_feed(read_feed(spark, small_dir)).current))
     assert "_bucket" in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_latest_versions_are_sorted_only_after_rows_are_brought_together(spark, small_dir):
+    from complaintlake.sources.feed import load_feed, read_feed
+
+    plan = _plan(load_feed(read_feed(spark, small_dir)).current)
+    assert plan.count("Exchange") == 1
+    assert "Sort" in plan.split("Exchange")[0] and "Sort" not in plan.split("Exchange")[1]
