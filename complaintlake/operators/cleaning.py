@@ -80,21 +80,26 @@ def resolution_sla(df: DataFrame, sla_days: float = SLA_DAYS) -> DataFrame:
     )
 
 
-def repeat_flag(df: DataFrame, days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
-    """1 when the customer's previous complaint is at most ``days`` whole days earlier."""
-    with_prev = with_previous(df, "customer_id", "complaint_date", "complaint_id", ["complaint_date"], prefix="_prev_")
+def repeat_flag(df: DataFrame, days: int = REPEAT_WINDOW_DAYS, frequent: DataFrame | None = None) -> DataFrame:
+    """1 when the customer's previous complaint is at most ``days`` whole days earlier.
+
+    ``frequent`` may hold the ``frequent_keys`` of the customers, if they are cheaper to find elsewhere.
+    """
+    with_prev = with_previous(df, "customer_id", "complaint_date", "complaint_id", ["complaint_date"], prefix="_prev_", frequent=frequent)
     gap = elapsed_seconds("_prev_complaint_date", "complaint_date")
     flag = F.when(gap.isNotNull() & (F.floor(gap / F.lit(86400)) <= F.lit(days)), 1).otherwise(0)
     return with_prev.withColumn("repeat_complaint_flag", flag).drop("_prev_complaint_date")
 
 
-def with_repeat_flags(current: DataFrame) -> DataFrame:
+def with_repeat_flags(current: DataFrame, frequent: DataFrame | None = None) -> DataFrame:
     """``current`` (one row per complaint) with ``repeat_complaint_flag``, found on three columns and joined by complaint.
 
     Complaints that were just reduced to their latest delivery already lie by
     ``complaint_id``, so whole rows, texts included, aren't shuffled by customer too.
+    Only repeats are joined; every other complaint has flag 0.
     """
-    flags = repeat_flag(current.select("complaint_id", "customer_id", "complaint_date")).select("complaint_id", "repeat_complaint_flag")
+    flags = repeat_flag(current.select("complaint_id", "customer_id", "complaint_date"), frequent=frequent)
+    flags = flags.where("repeat_complaint_flag = 1").select("complaint_id", "repeat_complaint_flag")
     # One flag per complaint: too many to send to every task, whatever their plan expects.
     joined = current.join(flags.hint("merge"), "complaint_id", "left")
     return joined.withColumn("repeat_complaint_flag", F.coalesce("repeat_complaint_flag", F.lit(0)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from complaintlake.operators.sequence import with_previous, with_running_total
+from complaintlake.operators.sequence import in_buckets, with_previous, with_running_total
 
 
 def sequence_stats(clean: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def profile_history(clean: DataFrame) -> DataFrame:
     A value that comes back after another one begins a new version.
     """
     profile = ["customer_segment", "geography"]
-    rows = clean.select("customer_id", "complaint_date", "complaint_id", *profile)
+    rows = in_buckets(clean.select("customer_id", "complaint_date", "complaint_id", *profile), "customer_id", "complaint_date")
     rows = with_previous(rows, "customer_id", "complaint_date", "complaint_id", ["complaint_id", *profile])
     same = F.col("prev_complaint_id").isNotNull()
     for column in profile:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from complaintlake.operators.cleaning import clean_complaints, satisfaction_medians, with_repeat_flags
+from complaintlake.operators.sequence import frequent_keys
 from complaintlake.operators.warehouse import (
     FACT_COLUMNS,
     TABLE_NAMES,
@@ -207,7 +208,7 @@ def load_warehouse(spark: SparkSession, feed: DataFrame, root: str, strict: bool
 
     loaded = load_feed(feed)
     loaded.quarantine.write.parquet(paths["quarantine"])
-    with_repeat_flags(loaded.current).write.parquet(paths["current_complaints"])
+    with_repeat_flags(loaded.current, frequent_keys(feed, "customer_id")).write.parquet(paths["current_complaints"])
     current = spark.read.parquet(paths["current_complaints"])
     satisfaction_medians(current).write.parquet(paths["satisfaction_medians"])
     medians = spark.read.parquet(paths["satisfaction_medians"])

@@ -141,6 +141,27 @@ def test_previous_row_matches_plain_lag_with_a_hot_key(spark):
         assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
 
 
+def test_only_frequent_keys_are_divided_and_totals_match_plain_windows(spark):
+    # Made-up rows: one customer files half of all complaints, each other one files two.
+    from pyspark.sql import Window
+
+    from complaintlake.operators.sequence import UNDIVIDED, frequent_keys, in_buckets, with_running_total
+
+    base = dt.datetime(2024, 1, 1)
+    rows = [(f"id{i:04d}", "HOT" if i % 2 else f"c{i % 1000:03d}", base + dt.timedelta(minutes=37 * (i * 7919 % 2000)), i % 3) for i in range(2000)]
+    df = spark.createDataFrame(rows, "complaint_id string, customer_id string, complaint_date timestamp_ntz, amount int")
+    order = Window.partitionBy("customer_id").orderBy("complaint_date", "complaint_id")
+    expected = df.select("complaint_id", F.lag("complaint_id").over(order), F.sum("amount").over(order)).collect()
+
+    bucketed = in_buckets(df, "customer_id", "complaint_date", frequent_keys(df, "customer_id", 0.1))
+    buckets = {(r[0] == "HOT", r[1] == UNDIVIDED) for r in bucketed.select("customer_id", "_bucket").collect()}
+    assert (True, False) in buckets and (False, True) in buckets and (True, True) not in buckets
+    got = with_previous(bucketed, "customer_id", "complaint_date", "complaint_id", ["complaint_id"])
+    got = with_running_total(got, "customer_id", "complaint_date", "complaint_id", "amount", "total")
+    assert sorted(map(str, got.select("complaint_id", "prev_complaint_id", "total").collect())) == sorted(
+        f"Row(complaint_id={a!r}, prev_complaint_id={b!r}, total={c})" for a, b, c in expected)
+
+
 def test_clean_is_independent_of_partitioning(spark, small_dir):
     from complaintlake.sources.feed import read_feed
 
