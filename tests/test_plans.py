@@ -33,3 +33,15 @@ def test_latest_versions_are_sorted_only_after_rows_are_brought_together(spark,
     plan = _plan(load_feed(read_feed(spark, small_dir)).current)
     assert plan.count("Exchange") == 1
     assert "Sort" in plan.split("Exchange")[0] and "Sort" not in plan.split("Exchange")[1]
+
+
+def test_model_rows_are_split_where_they_lie(spark, small_dir):
+    from complaintlake.operators.escalation import stratified_split
+    from complaintlake.plans import tables
+
+    clean = tables.clean(spark, small_dir)
+    split = stratified_split(clean, keep=("monthly_spend", "product"))
+    assert "SortMergeJoin" not in _plan(split)
+    columns = ["complaint_id", "escalation_flag", "monthly_spend", "product"]
+    assert sorted(split.select(*columns).collect(), key=str) == sorted(clean.select(*columns).collect(), key=str)
+    assert sorted(split.select("complaint_id", "split").collect()) == sorted(stratified_split(clean).select("complaint_id", "split").collect())
