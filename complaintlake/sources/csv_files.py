@@ -17,6 +17,9 @@ from complaintlake.sources.schemas import RAW_TEXT_SCHEMA
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# A file with line breaks in its texts is read by one task, so a part file holds at most so many records.
+RECORDS_PER_FILE = 250_000
+
 
 def _records(spark: SparkSession, path: str, schema: StructType, multi_line: bool) -> DataFrame:
     """All records, with ``malformed_record`` holding the text of those that do not fit ``schema``.
@@ -57,7 +60,7 @@ def malformed_csv_records(spark: SparkSession, path: str, schema: StructType = R
     return df.filter(F.col("malformed_record").isNotNull()).select("file", F.col("malformed_record").alias("record"))
 
 
-def write_complaints_csv(df: DataFrame, path: str) -> None:
+def write_complaints_csv(df: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write ``df`` as headed CSV part files into ``path``, which must not exist yet.
 
     Timestamps are written as ``yyyy-MM-dd HH:mm:ss``, missing values as empty
@@ -65,6 +68,7 @@ def write_complaints_csv(df: DataFrame, path: str) -> None:
     """
     (
         df.write.mode("errorifexists")
+        .option("maxRecordsPerFile", records_per_file)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

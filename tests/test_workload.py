@@ -141,6 +141,15 @@ def test_csv_export_keeps_awkward_texts(spark):
     assert got == {f"X{i}": text for i, text in enumerate(texts)}
 
 
+def test_csv_export_is_divided_into_files_of_limited_size(spark):
+    frame = raw_rows(spark, [{"complaint_id": f"X{i}"} for i in range(5)]).coalesce(1)
+    path = new_run_dir(spark, "csv-export-test")
+    write_complaints_csv(frame, path, records_per_file=2)
+    back = read_exported_csv(spark, path, frame.schema)
+    assert len(back.inputFiles()) == 3
+    assert _sorted(back) == _sorted(frame)
+
+
 def test_time_to_resolution(spark, folder, clean):
     as_of = max(r["received_at"] for r in read_feed(spark, folder).select("received_at").collect())
     groups = defaultdict(list)
